@@ -86,3 +86,42 @@ def anti_join_composite(candidates: DataFrame, existing: DataFrame,
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; a missing column raises."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def unseen(candidates: DataFrame, existing: DataFrame, keys: Sequence[str],
+           carry: Sequence[str]) -> DataFrame:
+    """One row per key tuple of ``candidates`` that occurs nowhere in ``existing``.
+
+    Candidates and existing keys go through a single aggregation on ``keys`` instead of a
+    deduplication followed by an anti-join: one shuffle instead of two, NULL keys grouped
+    together (null-safe), and map-side partial aggregation collapses hot keys, such as one user
+    repeating the same version, inside each task before anything crosses the network. The
+    ``carry`` columns come from one candidate row (the least tuple), so they stay consistent
+    with each other.
+    """
+    value = F.struct(*carry)
+    c = candidates.select(*keys, value.alias("_v"), F.lit(1).alias("_new"))
+    v_type = c.schema["_v"].dataType
+    e = existing.select(*keys, F.lit(None).cast(v_type).alias("_v"), F.lit(0).alias("_new"))
+    grouped = c.unionByName(e).groupBy(*keys).agg(
+        F.min("_new").alias("_new"), F.min("_v").alias("_v")
+    )
+    return grouped.filter(F.col("_new") == 1).select(
+        *keys, *[F.col(f"_v.{name}").alias(name) for name in carry]
+    )
+
+
+def new_hub_keys(silver: DataFrame, hub: DataFrame, business_key: str = "uuid") -> DataFrame:
+    """Distinct business keys of ``silver`` whose hash key the hub does not hold."""
+    return unseen(hub_candidates(silver, business_key), hub.select("user_hk"), ["user_hk"],
+                  ["user_bk"])
+
+
+def new_satellite_versions(silver: DataFrame, satellite: DataFrame,
+                           business_key: str = "uuid",
+                           attributes: Sequence[str] = ATTRIBUTES,
+                           timestamp_attributes: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """``(user_hk, hashdiff)`` versions of ``silver`` absent from all satellite history."""
+    hashed = with_hashes(silver, business_key, attributes, timestamp_attributes)
+    return unseen(hashed, satellite.select("user_hk", "hashdiff"), ["user_hk", "hashdiff"],
+                  list(attributes))

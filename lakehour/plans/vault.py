@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehour.operators.ingest import resolve_load_time, stamp_audit
-from lakehour.operators.vault import (
-    anti_join_composite,
-    anti_join_key,
-    conform_schema,
-    hub_candidates,
-    satellite_candidates,
-)
+from lakehour.operators.vault import conform_schema, new_hub_keys, new_satellite_versions
 from lakehour.profile import HUB_SCHEMA, RECORD_SOURCE, SATELLITE_SCHEMA
 from lakehour.sources.tables import scan_after_write, scan_optional_target, sink_append
 
@@ -33,16 +27,16 @@ class TargetLoad:
 def new_hub_rows(spark: SparkSession, silver: DataFrame, hub_path: str,
                  load_time: datetime) -> DataFrame:
     """Hub rows a load would append: unseen keys, stamped and cast to the hub schema."""
-    existing = scan_optional_target(spark, hub_path, HUB_SCHEMA).select("user_hk")
-    new = anti_join_key(hub_candidates(silver), existing)
+    existing = scan_optional_target(spark, hub_path, HUB_SCHEMA)
+    new = new_hub_keys(silver, existing)
     return conform_schema(stamp_audit(new, load_time, "load_dts", RECORD_SOURCE), HUB_SCHEMA)
 
 
 def new_satellite_rows(spark: SparkSession, silver: DataFrame, sat_path: str,
                        load_time: datetime) -> DataFrame:
     """Satellite rows a load would append: versions absent from all history."""
-    existing = scan_optional_target(spark, sat_path, SATELLITE_SCHEMA).select("user_hk", "hashdiff")
-    new = anti_join_composite(satellite_candidates(silver), existing)
+    existing = scan_optional_target(spark, sat_path, SATELLITE_SCHEMA)
+    new = new_satellite_versions(silver, existing)
     return conform_schema(stamp_audit(new, load_time, "load_dts", None), SATELLITE_SCHEMA)
 
 
