@@ -55,7 +55,7 @@ def utc_text(ts: Column | str) -> Column:
     zeros when the fraction is non-zero (``05:06:07.120`` renders as ``05:06:07.12``).
     """
     micros = F.unix_micros(_c(ts))
-    epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", micros, epoch).cast("string")
 
 
