@@ -31,8 +31,9 @@ def storage_listing(spark: SparkSession, lake_root: str) -> DataFrame:
     """List every visible file under ``lake_root`` with Spark's parallel file listing.
 
     Only file metadata is read, never file contents. Spark's listing already hides names
-    starting with ``_`` or ``.`` (markers, staging trees, checksums). A missing root gives zero
-    rows.
+    starting with ``_`` or ``.`` (markers, staging trees, checksums) and skips zero-byte files,
+    which are never readable Parquet; a zero-row Parquet file still has a footer and is
+    listed. A missing root gives zero rows.
     """
     base = _qualified(lake_root) + "/"
     try:
