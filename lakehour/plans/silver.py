@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehour.functions.paths import hour_id
 from lakehour.operators.ingest import raw_to_silver_rows, resolve_load_time
 from lakehour.operators.partitions import discover_partitions, hour_files, pending_partitions
 from lakehour.operators.quality import quarantine
@@ -156,7 +155,6 @@ __all__ = [
     "backfill_silver",
     "backfill_silver_by_hour",
     "compact_silver",
-    "hour_id",
     "pending_hours",
     "raw_to_silver",
     "rebuild_silver",

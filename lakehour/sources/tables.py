@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakehour.functions.paths import format_partition_path
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 
 
