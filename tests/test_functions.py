@@ -25,6 +25,7 @@ def _parse(spark, payloads):
     return [r["p"] for r in df.select(parse_payload("payload").alias("p")).collect()]
 
 
+# The payloads in these tests are made up for the test.
 @pytest.mark.parametrize("payload", [None, "", "   ", "{}", "not json", '{"gender":"m"',
                                      '[{"gender":"m"}]', '{"results":[{"gender":"m"}],"info":{}}',
                                      "123", "null", '"text"', "{'gender':'m'}"])
