@@ -364,3 +364,8 @@ def hub_key_check(spark: SparkSession, tables_root: str) -> DataFrame:
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """A fresh read of a table just written."""
     return scan_after_write(spark, path, schema)
+
+
+def silver_hour_reconcile(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per landing hour, raw messages against silver rows and what each side lacks."""
+    return quality.silver_hour_reconcile(raw(spark, tables_root), silver(spark, tables_root))

@@ -217,3 +217,23 @@ def satellite_version_counts(satellite: DataFrame) -> DataFrame:
         F.min("load_dts").alias("first_load"),
         F.max("load_dts").alias("last_load"),
     )
+
+
+def silver_hour_reconcile(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per landing hour of raw or silver: distinct raw messages, silver rows, and messages
+    present on only one side, showing late raw rows an hour-level backfill never loaded.
+
+    Both sides are tagged and grouped once by (hour, message), so the comparison is one
+    aggregation rather than a full outer join.
+    """
+    r = raw.select(*HOUR_MESSAGE_KEY, F.lit(1).alias("_r"), F.lit(0).alias("_s"))
+    s = silver.select(*HOUR_MESSAGE_KEY, F.lit(0).alias("_r"), F.lit(1).alias("_s"))
+    per_message = r.unionByName(s).groupBy(*HOUR_MESSAGE_KEY).agg(
+        F.max("_r").alias("_r"), F.sum("_s").alias("_s")
+    )
+    return per_message.groupBy(*HOUR_COLUMNS).agg(
+        F.sum("_r").cast("bigint").alias("raw_messages"),
+        F.sum("_s").cast("bigint").alias("silver_rows"),
+        F.sum(((F.col("_r") == 1) & (F.col("_s") == 0)).cast("bigint")).alias("missing_in_silver"),
+        F.sum(((F.col("_r") == 0) & (F.col("_s") > 0)).cast("bigint")).alias("missing_in_raw"),
+    )

@@ -402,6 +402,18 @@ UNION ALL
 SELECT 'hash_mismatch', count(*) FROM hub_user
 WHERE user_hk IS NOT NULL AND (user_bk IS NULL OR user_hk <> sha256(user_bk))"""
 
+SILVER_HOUR_RECONCILE = """
+WITH k AS (
+  SELECT year, month, day, hour, kafka_partition, kafka_offset, 1 AS r, 0 AS s FROM raw_messages
+  UNION ALL
+  SELECT year, month, day, hour, kafka_partition, kafka_offset, 0, 1 FROM silver_users
+), m AS (SELECT year, month, day, hour, kafka_partition, kafka_offset, max(r) AS r, sum(s) AS s
+         FROM k GROUP BY ALL)
+SELECT year, month, day, hour, sum(r) AS raw_messages, sum(s) AS silver_rows,
+  sum(CASE WHEN r = 1 AND s = 0 THEN 1 ELSE 0 END) AS missing_in_silver,
+  sum(CASE WHEN r = 0 AND s > 0 THEN 1 ELSE 0 END) AS missing_in_raw
+FROM m GROUP BY year, month, day, hour"""
+
 # Query name -> SQL, for the jobs in lakehour.jobs that these state.
 QUERIES = {
     "users_by_country_gender": USERS_BY_COUNTRY_GENDER,
@@ -451,4 +463,5 @@ QUERIES = {
     "hashdiff_collisions": HASHDIFF_COLLISIONS,
     "satellite_hash_drift": SATELLITE_HASH_DRIFT,
     "hub_key_check": HUB_KEY_CHECK,
+    "silver_hour_reconcile": SILVER_HOUR_RECONCILE,
 }

@@ -56,6 +56,7 @@ JOBS = {
     "hashdiff_collisions": jobs.hashdiff_collisions,
     "satellite_hash_drift": jobs.satellite_hash_drift,
     "hub_key_check": jobs.hub_key_check,
+    "silver_hour_reconcile": jobs.silver_hour_reconcile,
 }
 
 ORDERED = {"name_frequency", "preview_rows"}
