@@ -16,7 +16,6 @@ from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from lakehour.sources.listing import storage_listing
 from lakehour.sources.tables import (
     scan_hour_partition,
-    scan_hours,
     scan_partitioned_table,
     sink_partition_overwrite,
 )
@@ -68,19 +67,40 @@ def table_hours(spark: SparkSession, table_root: str) -> DataFrame:
     return discover_partitions(storage_listing(spark, table_root), "")
 
 
+def pending_hour_directories(spark: SparkSession, layout: LakeLayout) -> list[tuple[Hour, str]]:
+    """Raw hours silver does not hold, oldest first, each with the raw folder holding it.
+
+    Both tables are listed once; the folders come from the raw listing itself, so the scan
+    that follows reads exactly those folders without listing the raw zone again. The result
+    has one entry per pending hour folder: a short list, bounded by the hours, not the data.
+    """
+    raw_files = hour_files(storage_listing(spark, layout.raw), "")
+    silver_hours = table_hours(spark, layout.silver)
+    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS), silver_hours)
+    folders = raw_files.select(
+        *HOUR_COLUMNS, F.regexp_extract("object_key", r"^(.*/)[^/]+$", 1).alias("folder")
+    ).distinct()
+    rows = pending.join(folders, HOUR_COLUMNS).orderBy(*HOUR_COLUMNS, "folder").collect()
+    return [(tuple(int(r[c]) for c in HOUR_COLUMNS), r["folder"]) for r in rows]
+
+
 def pending_hours(spark: SparkSession, layout: LakeLayout) -> list[Hour]:
     """Raw hours silver does not hold, in chronological order (a short list of hours)."""
-    pending = pending_partitions(table_hours(spark, layout.raw), table_hours(spark, layout.silver))
-    rows = pending.orderBy(*HOUR_COLUMNS).collect()
-    return [tuple(int(r[c]) for c in HOUR_COLUMNS) for r in rows]
+    return sorted({hour for hour, _ in pending_hour_directories(spark, layout)})
+
+
+def _scan_folders(spark: SparkSession, raw_root: str, folders: list[str]) -> DataFrame:
+    root = raw_root.rstrip("/")
+    paths = [f"{root}/{f}" for f in folders]
+    return spark.read.schema(RAW_SCHEMA).option("basePath", root).parquet(*paths)
 
 
-def _load_hours(spark: SparkSession, layout: LakeLayout, hours: list[Hour],
+def _load_hours(spark: SparkSession, layout: LakeLayout, pending: list[tuple[Hour, str]],
                 load_time: datetime, with_quarantine: bool) -> SilverLoad:
+    hours = sorted({hour for hour, _ in pending})
     if not hours:
         return SilverLoad([], 0, load_time)
-    ids = [y * 1_000_000 + m * 10_000 + d * 100 + h for y, m, d, h in hours]
-    raw = scan_hours(spark, layout.raw, ids, RAW_SCHEMA)
+    raw = _scan_folders(spark, layout.raw, sorted({folder for _, folder in pending}))
     written = _write_silver(raw_to_silver_rows(raw, load_time), layout.silver)
     if with_quarantine:
         _write_quarantine(raw, layout.quarantine)
@@ -92,12 +112,13 @@ def backfill_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime
     """Load every raw hour silver does not hold yet, with one scan and one write.
 
     Pending hours come from file listings of both tables, compared as integers; an hour silver
-    holds is never reloaded. The raw scan is pruned to the pending hour directories and dedup
-    is per hour, so the result equals loading the hours one by one. Rerunning after a stop
+    holds is never reloaded. The raw scan reads exactly the pending hour folders found by the
+    listing, and dedup is per hour, so the result equals loading the hours one by one. Rerunning after a stop
     writes only hours still pending; a second run writes nothing.
     """
     lt = resolve_load_time(load_time)
-    return _load_hours(spark, layout, pending_hours(spark, layout), lt, with_quarantine)
+    return _load_hours(spark, layout, pending_hour_directories(spark, layout), lt,
+                       with_quarantine)
 
 
 def rebuild_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime | None = None,
@@ -135,15 +156,18 @@ def compact_silver(spark: SparkSession, silver_root: str) -> list[Hour]:
     table under the checkpoint directory (cutting the lineage to the files about to be
     replaced), then replace exactly those hours. Rows are unchanged; other hours are untouched.
     """
-    files = hour_files(storage_listing(spark, silver_root), "")
-    multi = (files.groupBy(*HOUR_COLUMNS).agg(F.count(F.lit(1)).alias("_files"))
-             .filter(F.col("_files") > 1).select(*HOUR_COLUMNS).orderBy(*HOUR_COLUMNS).collect())
+    files = hour_files(storage_listing(spark, silver_root), "").withColumn(
+        "folder", F.regexp_extract("object_key", r"^(.*/)[^/]+$", 1))
+    counts = files.groupBy(*HOUR_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_files"), F.collect_set("folder").alias("_folders"))
+    multi = counts.filter(F.col("_files") > 1).orderBy(*HOUR_COLUMNS).collect()
     hours = [tuple(int(r[c]) for c in HOUR_COLUMNS) for r in multi]
     if not hours:
         return []
-    ids = [y * 1_000_000 + m * 10_000 + d * 100 + h for y, m, d, h in hours]
+    root = silver_root.rstrip("/")
+    paths = sorted({f"{root}/{folder}" for r in multi for folder in r["_folders"]})
     staging = run_folder(spark, "compact-staging")
-    rows = scan_hours(spark, silver_root, ids, SILVER_SCHEMA)
+    rows = spark.read.schema(SILVER_SCHEMA).option("basePath", root).parquet(*paths)
     sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), staging)
     staged = scan_partitioned_table(spark, staging, SILVER_SCHEMA)
     sink_partition_overwrite(staged.hint("rebalance", *HOUR_COLUMNS), silver_root)
