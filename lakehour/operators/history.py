@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehour.profile import ATTRIBUTES, MESSAGE_KEY
+from lakehour.sources.workspace import checkpoint_root
 
 _ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
 
@@ -35,7 +36,7 @@ def current_user_profile(silver: DataFrame, attributes: Sequence[str] = ATTRIBUT
 
 
 def user_profile_history(silver: DataFrame, attributes: Sequence[str] = ATTRIBUTES,
-                         chunk_seconds: int = 3600) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Effective-dated versions per user: runs of consecutive messages with the same tuple.
 
     Each non-NULL uuid's distinct messages are ordered by (kafka_timestamp, kafka_partition,
@@ -43,61 +44,85 @@ def user_profile_history(silver: DataFrame, attributes: Sequence[str] = ATTRIBUT
     return to an earlier tuple starts a new one; ``valid_to`` is the next version's
     ``valid_from``.
 
-    Messages are cut into (uuid, ``chunk_seconds`` time slice) groups. Comparisons with the
-    previous message happen inside a slice; across slices they use one summary row per slice.
-    A user with a very large share of all messages is therefore spread over many tasks
-    instead of one window partition.
+    No window is partitioned by user. Messages are range-partitioned and sorted globally by
+    (uuid, order) and checkpointed, so a user holding a large share of all messages spans many
+    partitions. Neighbours are compared inside each sorted partition; each partition's first
+    and last rows are stitched to their neighbours through one summary row per partition, and
+    version numbers come from a prefix sum of version starts. ``partitions`` fixes the number
+    of sorted partitions; by default Spark sizes them.
     """
-    tup = F.struct(*attributes)
-    order = F.struct(*_ORDER)
+    spark = silver.sparkSession
+    checkpoint_root(spark)
+    order = ["uuid", *_ORDER]
     msgs = (silver.filter(F.col("uuid").isNotNull())
             .dropDuplicates(["uuid", *MESSAGE_KEY])
-            .select("uuid", *_ORDER, tup.alias("_t"),
-                    F.floor(F.unix_micros("kafka_timestamp") / F.lit(chunk_seconds * 1_000_000))
-                    .alias("_c")))
-
-    w_in = Window.partitionBy("uuid", "_c").orderBy(*_ORDER)
-    msgs = msgs.withColumns({
-        "_rn": F.row_number().over(w_in),
-        "_prev": F.lag("_t").over(w_in),
+            .select(*order, F.struct(*attributes).alias("_t")))
+    if partitions:
+        msgs = msgs.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    else:
+        msgs = msgs.orderBy(*order)
+    rows = (msgs.withColumn("_pid", F.spark_partition_id())
+            .withColumn("_idx", F.monotonically_increasing_id()
+                        - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+            .checkpoint(eager=True))
+
+    w = Window.partitionBy("_pid").orderBy("_idx")
+    by_pid = Window.orderBy("_pid")
+    before = by_pid.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_pid.rowsBetween(1, Window.unboundedFollowing)
+
+    # Each partition's last row, carried into the first row of the next partition.
+    tails = rows.groupBy("_pid").agg(F.max_by(F.struct("uuid", "_t"), "_idx").alias("_tail"))
+    tails = tails.select("_pid", F.lag("_tail").over(by_pid).alias("_carry"))
+    rows = rows.join(F.broadcast(tails), "_pid").withColumns({
+        "_lag_u": F.lag("uuid").over(w), "_lag_t": F.lag("_t").over(w),
+    })
+    first_in_pid = F.col("_lag_u").isNull()
+    prev_u = F.when(first_in_pid, F.col("_carry.uuid")).otherwise(F.col("_lag_u"))
+    prev_t = F.when(first_in_pid, F.col("_carry._t")).otherwise(F.col("_lag_t"))
+    user_start = prev_u.isNull() | (prev_u != F.col("uuid"))
+    rows = rows.withColumns({
+        "_us": user_start,
+        "_st": (user_start | ~F.col("_t").eqNullSafe(prev_t)).cast("int"),
     })
 
-    slices = msgs.groupBy("uuid", "_c").agg(
-        F.min_by("_t", order).alias("_first"), F.max_by("_t", order).alias("_last")
+    # Global count of version starts up to each row, and its value at the user's first row.
+    rows = rows.withColumn("_cs", F.sum("_st").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_pid = rows.groupBy("_pid").agg(
+        F.sum("_st").alias("_n"),
+        F.max(F.when(F.col("_us"), F.col("_cs"))).alias("_last_us_local"),
     )
-    w_s = Window.partitionBy("uuid").orderBy("_c")
-    slices = slices.select(
-        "uuid", "_c",
-        (F.lag("_last").over(w_s).isNull()
-         | ~F.col("_first").eqNullSafe(F.lag("_last").over(w_s))).alias("_slice_starts"),
+    per_pid = per_pid.select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
+        "_n", "_last_us_local",
     )
-
-    flagged = msgs.join(slices, ["uuid", "_c"])
-    is_start = F.when(F.col("_rn") == 1, F.col("_slice_starts")).otherwise(
-        ~F.col("_t").eqNullSafe(F.col("_prev"))
+    per_pid = per_pid.select(
+        "_pid", "_base",
+        F.last(F.col("_base") + F.col("_last_us_local"), ignorenulls=True).over(before)
+        .alias("_carry_us"),
     )
-    starts = flagged.filter(is_start).select("uuid", "_c", *_ORDER, "_t")
-
-    w_st = Window.partitionBy("uuid", "_c").orderBy(*_ORDER)
-    starts = starts.withColumns({
-        "_k": F.row_number().over(w_st),
-        "_next_in": F.lead("kafka_timestamp").over(w_st),
-    })
-    per_slice = starts.groupBy("uuid", "_c").agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by("kafka_timestamp", order).alias("_first_ts")
-    )
-    w_before = w_s.rowsBetween(Window.unboundedPreceding, -1)
-    w_after = w_s.rowsBetween(1, Window.unboundedFollowing)
-    per_slice = per_slice.select(
-        "uuid", "_c",
-        F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_before"),
-        F.first("_first_ts", ignorenulls=True).over(w_after).alias("_next_slice"),
-    )
-    out = starts.join(per_slice, ["uuid", "_c"])
-    return out.select(
+    rows = rows.join(F.broadcast(per_pid), "_pid")
+    total = F.col("_base") + F.col("_cs")
+    rows = rows.withColumn("_S", total)
+    local_us = F.last(F.when(F.col("_us"), F.col("_S")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("_S0", F.coalesce(local_us, F.col("_carry_us")))
+
+    # The next version start after each row: later in the partition, else in a later one.
+    start_mark = F.when(F.col("_st") == 1, F.struct("uuid", "kafka_timestamp"))
+    later = Window.partitionBy("_pid").orderBy(F.col("_idx").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.filter(F.col("_st") == 1).withColumn(
+        "_next_local", F.last(start_mark, ignorenulls=True).over(later))
+    heads = rows.filter(F.col("_st") == 1).groupBy("_pid").agg(
+        F.min_by(F.struct("uuid", "kafka_timestamp"), "_idx").alias("_head"))
+    heads = heads.select("_pid", F.first("_head", ignorenulls=True).over(after).alias("_next_pid"))
+    starts = starts.join(F.broadcast(heads), "_pid", "left")
+    nxt = F.coalesce(F.col("_next_local"), F.col("_next_pid"))
+    return starts.select(
         "uuid",
-        (F.col("_before") + F.col("_k")).cast("int").alias("version"),
+        (F.col("_S") - F.col("_S0") + 1).cast("int").alias("version"),
         *[F.col(f"_t.{a}").alias(a) for a in attributes],
         F.col("kafka_timestamp").alias("valid_from"),
-        F.coalesce("_next_in", "_next_slice").alias("valid_to"),
+        F.when(nxt["uuid"] == F.col("uuid"), nxt["kafka_timestamp"]).alias("valid_to"),
     )

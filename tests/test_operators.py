@@ -15,12 +15,12 @@ from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir
 
 
-def test_profile_history_slicing_does_not_change_result(spark, duck_for):
+def test_profile_history_partitioning_does_not_change_result(spark, duck_for):
     tables = data_dir("odd")
     silver = jobs.silver(spark, tables)
     expected = duck_rows(duck_for(tables), reference_sql.USER_PROFILE_HISTORY)
-    for chunk in (1, 60, 10**9):
-        got = spark_rows(history.user_profile_history(silver, chunk_seconds=chunk))
+    for partitions in (None, 1, 7, 64):
+        got = spark_rows(history.user_profile_history(silver, partitions=partitions))
         assert_same_rows(got, expected)
 
 
@@ -36,7 +36,7 @@ def test_profile_history_returning_version(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     for c in ["registered_date", "dob_date"]:
         df = df.withColumn(c, F.lit(None).cast("timestamp"))
-    got = history.user_profile_history(df, chunk_seconds=3600).orderBy("version").collect()
+    got = history.user_profile_history(df, partitions=3).orderBy("version").collect()
     assert [(r["version"], r["city"]) for r in got] == [(1, "A"), (2, "B"), (3, "A")]
     assert got[0]["valid_to"] == got[1]["valid_from"] and got[2]["valid_to"] is None
 
