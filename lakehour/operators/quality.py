@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakehour.functions.hashing import hash_diff, hash_key
 from lakehour.functions.json import parse_payload, payload_problem
@@ -13,8 +14,12 @@ from lakehour.profile import ATTRIBUTES, DATE_COLUMNS, DECLARED_FIELDS, HOUR_COL
 HOUR_MESSAGE_KEY = HOUR_COLUMNS + MESSAGE_KEY
 
 
+# Only the user id of a payload, for checks that need nothing else from it.
+UUID_SCHEMA = StructType([StructField("login", StructType([StructField("uuid", StringType())]))])
+
+
 def _uuid(payload: str = "payload"):
-    return parse_payload(payload)["login"]["uuid"]
+    return parse_payload(payload, UUID_SCHEMA)["login"]["uuid"]
 
 
 def hot_users(raw: DataFrame, top: int = 20) -> DataFrame:
@@ -51,7 +56,9 @@ def ingest_hour_profile(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.sum("_keyless").cast("bigint").alias("keyless"),
         F.sum("_no_uuid").cast("bigint").alias("no_uuid"),
-        F.count_distinct("kafka_partition").alias("partitions"),
+        # A topic has a fixed, small set of Kafka partitions, so the per-hour set is bounded;
+        # collecting it avoids the extra shuffle level of a distinct count.
+        F.size(F.collect_set("kafka_partition")).cast("bigint").alias("partitions"),
         F.min("_min_ts").alias("min_kafka_timestamp"),
         F.max("_max_ts").alias("max_kafka_timestamp"),
     )
