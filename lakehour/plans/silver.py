@@ -33,9 +33,13 @@ class SilverLoad:
     load_time: datetime | None = None
 
 
-def _write_silver(rows: DataFrame, silver_root: str) -> int:
-    # Rebalance by hour so each hour lands in few, evenly sized files; AQE splits big hours.
-    return sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), silver_root)
+def _write_silver(rows: DataFrame, silver_root: str, many_hours: bool = True) -> int:
+    # With many hours, rebalance by hour so each hour lands in few, evenly sized files (AQE
+    # splits big hours). For a single hour the dedup shuffle already gives one file per output
+    # partition, so a second shuffle would buy nothing.
+    if many_hours:
+        rows = rows.hint("rebalance", *HOUR_COLUMNS)
+    return sink_partition_overwrite(rows, silver_root)
 
 
 def _write_quarantine(raw: DataFrame, quarantine_root: str) -> int:
@@ -56,7 +60,7 @@ def raw_to_silver(spark: SparkSession, layout: LakeLayout, year: int, month: int
     lt = resolve_load_time(load_time)
     raw = scan_hour_partition(spark, layout.raw, year, month, day, hour)
     rows = raw_to_silver_rows(raw.drop(*HOUR_COLUMNS), lt, hour=(year, month, day, hour))
-    written = _write_silver(rows, layout.silver)
+    written = _write_silver(rows, layout.silver, many_hours=False)
     if with_quarantine:
         _write_quarantine(raw, layout.quarantine)
     return SilverLoad([(year, month, day, hour)], written, lt)
