@@ -45,28 +45,29 @@ def _count(spark: SparkSession, path: str, schema) -> int:
 
 
 def load_hub(spark: SparkSession, silver: DataFrame, hub_path: str,
-             load_time: datetime | None = None) -> TargetLoad:
+             load_time: datetime | None = None, count_before: bool = True) -> TargetLoad:
     """Append business keys the hub does not hold yet; existing rows never change.
 
     Keys match null-safely, so a NULL key is added only once and reruns add nothing. A missing
     or empty hub means an initial load; any other read failure raises before anything is
-    written. The appended rows are counted during the write.
+    written. The appended rows are counted during the write; ``count_before`` also counts the
+    rows the hub held (``-1`` when skipped).
     """
     lt = resolve_load_time(load_time)
-    before = _count(spark, hub_path, HUB_SCHEMA)
+    before = _count(spark, hub_path, HUB_SCHEMA) if count_before else -1
     added = sink_append(new_hub_rows(spark, silver, hub_path, lt), hub_path)
     return TargetLoad("hub_user", before, added)
 
 
 def load_satellite(spark: SparkSession, silver: DataFrame, sat_path: str,
-                   load_time: datetime | None = None) -> TargetLoad:
+                   load_time: datetime | None = None, count_before: bool = True) -> TargetLoad:
     """Append attribute versions the satellite has never stored; never update or delete.
 
     Versions are compared with all history, so a return to an earlier version is not new.
     Hashdiffs render timestamps in UTC whatever the session zone.
     """
     lt = resolve_load_time(load_time)
-    before = _count(spark, sat_path, SATELLITE_SCHEMA)
+    before = _count(spark, sat_path, SATELLITE_SCHEMA) if count_before else -1
     added = sink_append(new_satellite_rows(spark, silver, sat_path, lt), sat_path)
     return TargetLoad("sat_user_profile", before, added)
 

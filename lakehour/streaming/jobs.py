@@ -81,8 +81,8 @@ def stream_load_vault(spark: SparkSession, silver_root: str, hub_path: str, sat_
         batch = batch.persist()
         try:
             now = datetime.now(timezone.utc)
-            load_hub(spark, batch, hub_path, now)
-            load_satellite(spark, batch, sat_path, now)
+            load_hub(spark, batch, hub_path, now, count_before=False)
+            load_satellite(spark, batch, sat_path, now, count_before=False)
         finally:
             batch.unpersist()
 
