@@ -369,3 +369,8 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
 def silver_hour_reconcile(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per landing hour, raw messages against silver rows and what each side lacks."""
     return quality.silver_hour_reconcile(raw(spark, tables_root), silver(spark, tables_root))
+
+
+def vault_load_history(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Rows each vault load stored in the hub and the satellite, NULL keys counted apart."""
+    return quality.vault_load_history(hub(spark, tables_root), satellite(spark, tables_root))

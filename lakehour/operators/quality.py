@@ -244,3 +244,21 @@ def silver_hour_reconcile(raw: DataFrame, silver: DataFrame) -> DataFrame:
         F.sum(((F.col("_r") == 1) & (F.col("_s") == 0)).cast("bigint")).alias("missing_in_silver"),
         F.sum(((F.col("_r") == 0) & (F.col("_s") > 0)).cast("bigint")).alias("missing_in_raw"),
     )
+
+
+def vault_load_history(hub: DataFrame, satellite: DataFrame) -> DataFrame:
+    """Per load time: hub and satellite rows stored by that load, and how many had a NULL key.
+
+    Both targets are tagged and grouped once by ``load_dts``; loads that wrote only one of the
+    targets show zero for the other.
+    """
+    h = hub.select("load_dts", F.lit(1).alias("_h"), F.lit(0).alias("_s"),
+                   F.col("user_hk").isNull().cast("int").alias("_hn"), F.lit(0).alias("_sn"))
+    s = satellite.select("load_dts", F.lit(0).alias("_h"), F.lit(1).alias("_s"), F.lit(0).alias("_hn"),
+                         F.col("user_hk").isNull().cast("int").alias("_sn"))
+    return h.unionByName(s).groupBy("load_dts").agg(
+        F.sum("_h").cast("bigint").alias("hub_rows"),
+        F.sum("_s").cast("bigint").alias("satellite_rows"),
+        F.sum("_hn").cast("bigint").alias("hub_null_keys"),
+        F.sum("_sn").cast("bigint").alias("satellite_null_keys"),
+    )

@@ -414,6 +414,15 @@ SELECT year, month, day, hour, sum(r) AS raw_messages, sum(s) AS silver_rows,
   sum(CASE WHEN r = 0 AND s > 0 THEN 1 ELSE 0 END) AS missing_in_raw
 FROM m GROUP BY year, month, day, hour"""
 
+VAULT_LOAD_HISTORY = """
+SELECT load_dts, sum(h) AS hub_rows, sum(s) AS satellite_rows, sum(hn) AS hub_null_keys,
+  sum(sn) AS satellite_null_keys
+FROM (SELECT load_dts, 1 AS h, 0 AS s, CAST(user_hk IS NULL AS INTEGER) AS hn, 0 AS sn
+      FROM hub_user
+      UNION ALL
+      SELECT load_dts, 0, 1, 0, CAST(user_hk IS NULL AS INTEGER) FROM sat_user_profile)
+GROUP BY load_dts"""
+
 # Query name -> SQL, for the jobs in lakehour.jobs that these state.
 QUERIES = {
     "users_by_country_gender": USERS_BY_COUNTRY_GENDER,
@@ -464,4 +473,5 @@ QUERIES = {
     "satellite_hash_drift": SATELLITE_HASH_DRIFT,
     "hub_key_check": HUB_KEY_CHECK,
     "silver_hour_reconcile": SILVER_HOUR_RECONCILE,
+    "vault_load_history": VAULT_LOAD_HISTORY,
 }

@@ -57,6 +57,7 @@ JOBS = {
     "satellite_hash_drift": jobs.satellite_hash_drift,
     "hub_key_check": jobs.hub_key_check,
     "silver_hour_reconcile": jobs.silver_hour_reconcile,
+    "vault_load_history": jobs.vault_load_history,
 }
 
 ORDERED = {"name_frequency", "preview_rows"}
