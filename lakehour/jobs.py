@@ -31,7 +31,7 @@ from lakehour.profile import (
 )
 from lakehour.sources.listing import list_table_files
 from lakehour.sources import tables
-from lakehour.sources.tables import scan_after_write, sink_partition_overwrite, table_path
+from lakehour.sources.tables import sink_partition_overwrite, table_path
 from lakehour.sources.workspace import run_folder
 
 RAW_PREFIX = "raw/topic1/"
@@ -361,11 +361,6 @@ def hub_key_check(spark: SparkSession, tables_root: str) -> DataFrame:
     return quality.hub_key_check(hub(spark, tables_root))
 
 
-def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A fresh read of a table just written."""
-    return scan_after_write(spark, path, schema)
-
-
 def silver_hour_reconcile(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per landing hour, raw messages against silver rows and what each side lacks."""
     return quality.silver_hour_reconcile(raw(spark, tables_root), silver(spark, tables_root))
