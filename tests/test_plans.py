@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakehour import jobs
+from lakehour import jobs, reference_sql
 from lakehour.plans import silver as silver_plans
 from lakehour.plans import vault as vault_plans
 from lakehour.plans.layout import LakeLayout
@@ -131,3 +131,20 @@ def test_backfill_scan_is_pruned_and_free_of_python(spark):
         .executedPlan().toString()
     assert "PartitionFilters" in plan or "PartitionCount" in plan or "2026031412" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_vault_comparison_paths_agree(spark, duck_for):
+    tables = data_dir("odd")
+    silver = jobs.silver(spark, tables)
+    hub_path = f"{tables}/hub_user.parquet"
+    sat_path = f"{tables}/sat_user_profile.parquet"
+    for make, path, key in [(vault_plans.new_hub_rows, hub_path, "anti_join_key"),
+                            (vault_plans.new_satellite_rows, sat_path, "anti_join_composite")]:
+        results = []
+        for limit in (None, 0, 10**9):
+            rows = make(spark, silver, path, T1, broadcast_rows=limit).collect()
+            results.append(sorted(map(tuple, rows), key=repr))
+        assert results[0] == results[1] == results[2]
+        sql = f"SELECT count(*) FROM ({reference_sql.QUERIES[key]})"
+        expected = duck_for(tables).execute(sql).fetchall()[0][0]
+        assert len(results[0]) == expected
