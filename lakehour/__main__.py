@@ -2,9 +2,9 @@
 
 Examples::
 
-    spark-submit lakehour/__main__.py raw-to-silver --root s3a://datalake \\
-        --year 2026 --month 3 --day 14 --hour 7
-    spark-submit lakehour/__main__.py refresh --root s3a://datalake
+    spark-submit --py-files lakehour.zip lakehour/__main__.py raw-to-silver \\
+        --root s3a://datalake --year 2026 --month 3 --day 14 --hour 7
+    python -m lakehour refresh --root s3a://datalake
 
 Object-store endpoints and credentials are Spark settings (``spark.hadoop.fs.s3a.*``) passed to
 ``spark-submit``; nothing here sets them.
