@@ -20,8 +20,13 @@ def parse_payload(payload: Column | str, schema: StructType = PAYLOAD_SCHEMA) ->
     kept. Field names match case-sensitively and unknown fields are ignored. A sub-object given
     as a string yields a NULL sub-struct while its siblings survive, and a number or boolean where
     a string is declared yields its JSON text.
+
+    ``from_json`` alone keeps the fields it read before a syntax error, so truncated text would
+    yield partly filled rows. The text is therefore parsed only when ``json_object_keys``, which
+    tokenizes the whole object without building values, finds a complete object.
     """
-    return F.from_json(F.col(payload) if isinstance(payload, str) else payload, schema, _JSON_OPTIONS)
+    p = F.col(payload) if isinstance(payload, str) else payload
+    return F.when(F.json_object_keys(p).isNotNull(), F.from_json(p, schema, _JSON_OPTIONS))
 
 
 def payload_problem(payload: Column | str, uuid: Column | str) -> Column:

@@ -27,6 +27,9 @@ def _parse(spark, payloads):
 
 # The payloads in these tests are made up for the test.
 @pytest.mark.parametrize("payload", [None, "", "   ", "{}", "not json", '{"gender":"m"',
+                                     '{"gender":"f","name":{"first":"A"},"location":{"street"',
+                                     '{"gender": "f", "name": {"title": "Ms", "last":',
+                                     '{"gender":"f",,"email":"x"}',
                                      '[{"gender":"m"}]', '{"results":[{"gender":"m"}],"info":{}}',
                                      "123", "null", '"text"', "{'gender':'m'}"])
 def test_non_objects_give_all_null(spark, payload):
