@@ -148,3 +148,15 @@ def test_vault_comparison_paths_agree(spark, duck_for):
         sql = f"SELECT count(*) FROM ({reference_sql.QUERIES[key]})"
         expected = duck_for(tables).execute(sql).fetchall()[0][0]
         assert len(results[0]) == expected
+
+
+def test_quarantine_of_an_hour_is_replaced_when_reprocessed(spark):
+    layout = land(spark, with_vault=False)
+    load = silver_plans.backfill_silver(spark, layout, T1, with_quarantine=True)
+    quarantined = spark.read.parquet(layout.quarantine)
+    first = quarantined.count()
+    assert first > 0
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    y, m, d, h = load.hours[-1]
+    silver_plans.raw_to_silver(spark, layout, y, m, d, h, T2, with_quarantine=True)
+    assert spark.read.parquet(layout.quarantine).count() == first

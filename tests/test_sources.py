@@ -98,3 +98,10 @@ def test_listings_hide_markers_and_staging(spark, folder):
     found = {r[0] for r in list_table_files(storage_listing(spark, folder), "raw/topic1/").collect()}
     assert found == {keys[0]}
     assert storage_listing(spark, f"{folder}/nothing-here").count() == 0
+
+
+def test_optional_target_incompatible_schema_raises(spark, folder):
+    path = f"{folder}/hub"
+    spark.createDataFrame([(1, 2)], "user_hk int, user_bk int").write.parquet(path)
+    with pytest.raises(Exception):
+        scan_optional_target(spark, path, HUB_SCHEMA).collect()
