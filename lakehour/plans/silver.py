@@ -47,18 +47,26 @@ def _write_quarantine(raw: DataFrame, quarantine_root: str) -> int:
     return sink_partition_overwrite(bad.hint("rebalance", *HOUR_COLUMNS), quarantine_root)
 
 
+# An hour whose raw files are known to be smaller than this is deduplicated in one task, which
+# saves the shuffle stage; larger hours are shuffled as usual.
+SINGLE_TASK_HOUR_BYTES = 32 * 1024 * 1024
+
+
 def raw_to_silver(spark: SparkSession, layout: LakeLayout, year: int, month: int, day: int,
                   hour: int, load_time: datetime | None = None,
-                  with_quarantine: bool = False) -> SilverLoad:
+                  with_quarantine: bool = False, hour_bytes: int | None = None) -> SilverLoad:
     """Turn one raw landing hour into that hour of silver; safe to rerun.
 
     The hour's raw directory must exist. Rows are parsed, flattened, stamped with the hour and
     one load time, deduplicated per message, and replace only that hour of silver. Zero rows
     write and clear nothing. With ``with_quarantine`` the hour's messages without a user id
-    also replace that hour of the quarantine table.
+    also replace that hour of the quarantine table. ``hour_bytes``, the size of the hour's raw
+    files when a listing already gave it, lets a small hour skip the dedup shuffle.
     """
     lt = resolve_load_time(load_time)
     raw = scan_hour_partition(spark, layout.raw, year, month, day, hour)
+    if hour_bytes is not None and hour_bytes < SINGLE_TASK_HOUR_BYTES:
+        raw = raw.coalesce(1)
     rows = raw_to_silver_rows(raw.drop(*HOUR_COLUMNS), lt, hour=(year, month, day, hour))
     written = _write_silver(rows, layout.silver, many_hours=False)
     if with_quarantine:
@@ -145,9 +153,14 @@ def backfill_silver_by_hour(spark: SparkSession, layout: LakeLayout,
     hour stops the run and raises; a rerun resumes at the first hour still pending.
     """
     lt = resolve_load_time(load_time)
+    raw_files = hour_files(storage_listing(spark, layout.raw), "")
+    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS), table_hours(spark, layout.silver))
+    sizes = raw_files.groupBy(*HOUR_COLUMNS).agg(F.sum("size_bytes").alias("_bytes"))
+    rows = pending.join(sizes, HOUR_COLUMNS).orderBy(*HOUR_COLUMNS).collect()
     done = []
-    for seq, (y, m, d, h) in enumerate(pending_hours(spark, layout), start=1):
-        load = raw_to_silver(spark, layout, y, m, d, h, lt)
+    for seq, r in enumerate(rows, start=1):
+        y, m, d, h = (int(r[c]) for c in HOUR_COLUMNS)
+        load = raw_to_silver(spark, layout, y, m, d, h, lt, hour_bytes=int(r["_bytes"]))
         done.append({"year": y, "month": m, "day": d, "hour": h, "seq": seq,
                      "rows_written": load.rows_written})
     return done
