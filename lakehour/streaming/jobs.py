@@ -34,7 +34,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
 
 
 def stream_raw_to_silver(spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = 1000,
                          available_now: bool = True) -> StreamingQuery:
     """Parse raw files into silver as they land, late files for loaded hours included.
 
@@ -70,7 +70,7 @@ def scan_hours_or_empty(spark: SparkSession, root: str, ids: list[int]) -> DataF
 
 
 def stream_load_vault(spark: SparkSession, silver_root: str, hub_path: str, sat_path: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None,
+                      checkpoint: str, max_files_per_trigger: int | None = 1000,
                       available_now: bool = True) -> StreamingQuery:
     """Keep hub and satellite current from silver files as they land.
 
@@ -91,7 +91,7 @@ def stream_load_vault(spark: SparkSession, silver_root: str, hub_path: str, sat_
 
 
 def stream_users_by_country_gender(spark: SparkSession, silver_root: str, mart_path: str,
-                                   checkpoint: str, max_files_per_trigger: int | None = None,
+                                   checkpoint: str, max_files_per_trigger: int | None = 1000,
                                    available_now: bool = True) -> StreamingQuery:
     """Running silver row counts per (country, gender), publishing the whole mart each batch.
 
