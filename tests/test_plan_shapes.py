@@ -33,3 +33,20 @@ def test_filter_and_columns_reach_the_scan(spark):
     plan = plan_of(jobs.name_frequency(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,Ukraine)]" in plan
     assert "ReadSchema: struct<first_name:string,country:string>" in plan
+
+
+def test_top_names_limit_each_country_before_the_shuffle(spark):
+    plan = plan_of(jobs.top_names_per_country(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_small_vault_comparison_never_shuffles_history(spark):
+    import datetime as dt
+
+    from lakehour.plans.vault import new_satellite_rows
+
+    tables = data_dir("sf0.01")
+    df = new_satellite_rows(spark, jobs.silver(spark, tables), f"{tables}/sat_user_profile.parquet",
+                            dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc))
+    plan = plan_of(df)
+    assert "Exchange hashpartitioning" not in plan and "BroadcastExchange" in plan
