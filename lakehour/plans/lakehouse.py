@@ -16,14 +16,17 @@ from lakehour.sources.tables import scan_partitioned_table
 
 
 def refresh_lakehouse(spark: SparkSession, layout: LakeLayout,
-                      load_time: datetime | None = None) -> DataFrame:
+                      load_time: datetime | None = None,
+                      listing: DataFrame | None = None) -> DataFrame:
     """Backfill pending silver hours, append new hub and satellite rows, replace the mart.
 
     Steps run in order and an exception stops the later ones; every step is safe to rerun, so
-    a rerun after a failure resumes where the lake was left. Returns the rebuilt mart.
+    a rerun after a failure resumes where the lake was left. ``listing`` is an optional
+    inventory of the lake used to find pending hours instead of listing storage. Returns the
+    rebuilt mart.
     """
     lt = resolve_load_time(load_time)
-    backfill_silver(spark, layout, lt)
+    backfill_silver(spark, layout, lt, listing=listing)
     silver = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)
     load_vault(spark, silver, layout.hub, layout.satellite, lt)
     silver = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)

@@ -79,16 +79,34 @@ def table_hours(spark: SparkSession, table_root: str) -> DataFrame:
     return discover_partitions(storage_listing(spark, table_root), "")
 
 
-def pending_hour_directories(spark: SparkSession, layout: LakeLayout) -> list[tuple[Hour, str]]:
+def _relative_files(spark: SparkSession, layout: LakeLayout, table_prefix: str,
+                    table_root: str, listing: DataFrame | None) -> DataFrame:
+    """Visible hour files of one table with keys relative to the table root.
+
+    Without ``listing`` the table is listed with Spark; with one (an object-store inventory
+    whose keys are relative to the lake root) nothing is listed at all.
+    """
+    if listing is None:
+        return hour_files(storage_listing(spark, table_root), "")
+    prefix = table_prefix.rstrip("/") + "/"
+    files = hour_files(listing, prefix)
+    return files.withColumn("object_key", F.substring("object_key", len(prefix) + 1, 1 << 30))
+
+
+def pending_hour_directories(spark: SparkSession, layout: LakeLayout,
+                             listing: DataFrame | None = None) -> list[tuple[Hour, str]]:
     """Raw hours silver does not hold, oldest first, each with the raw folder holding it.
 
-    Both tables are listed once; the folders come from the raw listing itself, so the scan
-    that follows reads exactly those folders without listing the raw zone again. The result
-    has one entry per pending hour folder: a short list, bounded by the hours, not the data.
+    Both tables are listed once, or read from ``listing`` (an inventory of the lake with keys
+    relative to its root, as object stores publish for very large buckets). The folders come
+    from that listing, so the scan that follows reads exactly those folders without listing
+    the raw zone again. The result has one entry per pending hour folder: a short list,
+    bounded by the hours, not the data.
     """
-    raw_files = hour_files(storage_listing(spark, layout.raw), "")
-    silver_hours = table_hours(spark, layout.silver)
-    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS), silver_hours)
+    raw_files = _relative_files(spark, layout, layout.raw_prefix, layout.raw, listing)
+    silver_files = _relative_files(spark, layout, layout.silver_prefix, layout.silver, listing)
+    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS),
+                                 silver_files.select(*HOUR_COLUMNS).distinct())
     folders = raw_files.select(
         *HOUR_COLUMNS, F.regexp_extract("object_key", r"^(.*/)[^/]+$", 1).alias("folder")
     ).distinct()
@@ -96,9 +114,10 @@ def pending_hour_directories(spark: SparkSession, layout: LakeLayout) -> list[tu
     return [(tuple(int(r[c]) for c in HOUR_COLUMNS), r["folder"]) for r in rows]
 
 
-def pending_hours(spark: SparkSession, layout: LakeLayout) -> list[Hour]:
+def pending_hours(spark: SparkSession, layout: LakeLayout,
+                  listing: DataFrame | None = None) -> list[Hour]:
     """Raw hours silver does not hold, in chronological order (a short list of hours)."""
-    return sorted({hour for hour, _ in pending_hour_directories(spark, layout)})
+    return sorted({hour for hour, _ in pending_hour_directories(spark, layout, listing)})
 
 
 def _scan_folders(spark: SparkSession, raw_root: str, folders: list[str]) -> DataFrame:
@@ -120,16 +139,17 @@ def _load_hours(spark: SparkSession, layout: LakeLayout, pending: list[tuple[Hou
 
 
 def backfill_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime | None = None,
-                    with_quarantine: bool = False) -> SilverLoad:
+                    with_quarantine: bool = False,
+                    listing: DataFrame | None = None) -> SilverLoad:
     """Load every raw hour silver does not hold yet, with one scan and one write.
 
-    Pending hours come from file listings of both tables, compared as integers; an hour silver
-    holds is never reloaded. The raw scan reads exactly the pending hour folders found by the
+    Pending hours come from file listings of both tables (or from ``listing``, an inventory of
+    the lake), compared as integers; an hour silver holds is never reloaded. The raw scan reads exactly the pending hour folders found by the
     listing, and dedup is per hour, so the result equals loading the hours one by one. Rerunning after a stop
     writes only hours still pending; a second run writes nothing.
     """
     lt = resolve_load_time(load_time)
-    return _load_hours(spark, layout, pending_hour_directories(spark, layout), lt,
+    return _load_hours(spark, layout, pending_hour_directories(spark, layout, listing), lt,
                        with_quarantine)
 
 

@@ -160,3 +160,16 @@ def test_quarantine_of_an_hour_is_replaced_when_reprocessed(spark):
     y, m, d, h = load.hours[-1]
     silver_plans.raw_to_silver(spark, layout, y, m, d, h, T2, with_quarantine=True)
     assert spark.read.parquet(layout.quarantine).count() == first
+
+
+def test_backfill_from_an_inventory_equals_listing(spark):
+    from lakehour.sources.listing import storage_listing
+
+    a, b = land(spark), land(spark)
+    inventory = storage_listing(spark, b.root).collect()
+    listing = spark.createDataFrame(inventory, "object_key string, size_bytes bigint, "
+                                               "last_modified timestamp")
+    first = silver_plans.backfill_silver(spark, a, T1)
+    second = silver_plans.backfill_silver(spark, b, T1, listing=listing)
+    assert first.hours == second.hours and first.rows_written == second.rows_written
+    assert rows_of(spark, a.silver) == rows_of(spark, b.silver)
