@@ -45,15 +45,17 @@ def satellite_candidates(silver: DataFrame, business_key: str = "uuid",
                          count_column: str | None = None) -> DataFrame:
     """One candidate version per distinct ``(user_hk, hashdiff)``.
 
-    The attributes come from a single row of the group (the least attribute tuple, for
-    reproducible reruns), so they always hash to the group's hashdiff even where different
-    tuples collide. A version that returns (A, B, A) forms one group. Partial aggregation
-    collapses a hot key's repeated versions before the shuffle.
+    Rows are first reduced to distinct (key, attribute tuple) with a hash aggregation, so only
+    distinct tuples are hashed and a hot key's repeated versions collapse inside each task.
+    The attributes come from a single tuple of the group (the least one, for reproducible
+    reruns), so they always hash to the group's hashdiff even where different tuples collide.
+    A version that returns (A, B, A) forms one group.
     """
-    hashed = with_hashes(silver, business_key, attributes, timestamp_attributes)
+    per_tuple = silver.groupBy(business_key, *attributes).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = with_hashes(per_tuple, business_key, attributes, timestamp_attributes)
     aggs = [F.min(F.struct(*attributes)).alias("_v")]
     if count_column:
-        aggs.append(F.count(F.lit(1)).alias(count_column))
+        aggs.append(F.sum("_n").cast("bigint").alias(count_column))
     grouped = hashed.groupBy("user_hk", "hashdiff").agg(*aggs)
     extra = [count_column] if count_column else []
     return grouped.select("user_hk", "hashdiff", *[F.col(f"_v.{a}").alias(a) for a in attributes],
@@ -134,7 +136,8 @@ def new_satellite_versions(silver: DataFrame, satellite: DataFrame,
 
     With ``broadcast_rows`` the comparison is size-checked (:func:`unseen_checked`).
     """
-    hashed = with_hashes(silver, business_key, attributes, timestamp_attributes)
+    tuples = silver.select(business_key, *attributes).distinct()
+    hashed = with_hashes(tuples, business_key, attributes, timestamp_attributes)
     history = satellite.select("user_hk", "hashdiff")
     if broadcast_rows is None:
         return unseen(hashed, history, ["user_hk", "hashdiff"], list(attributes))
