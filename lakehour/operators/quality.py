@@ -201,8 +201,9 @@ def vault_reconcile(silver: DataFrame, hub: DataFrame) -> DataFrame:
 
 def hashdiff_collisions(silver: DataFrame) -> DataFrame:
     """Hashdiffs shared by two or more distinct attribute tuples (NULL compared as a value)."""
-    hashed = silver.withColumn("hashdiff", hash_diff(ATTRIBUTES, DATE_COLUMNS))
-    tuples = hashed.groupBy("hashdiff", *ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n"))
+    # Distinct tuples first, so each is hashed once.
+    tuples = silver.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "hashdiff", hash_diff(ATTRIBUTES, DATE_COLUMNS))
     out = tuples.groupBy("hashdiff").agg(
         F.count(F.lit(1)).alias("tuples"), F.sum("_n").cast("bigint").alias("rows")
     )
