@@ -116,3 +116,16 @@ def test_gender_from_names_held_out_accuracy(spark):
         F.avg((F.col("gender_filled") == F.col("true_gender")).cast("double")).alias("acc"),
         F.count(F.lit(1)).alias("n")).first()
     assert scored["n"] > 0 and scored["acc"] >= 0.9
+
+
+def test_hashdiff_collisions_found_on_built_rows(spark):
+    # Made-up attribute tuples: a NULL in different places, and a value holding the separator.
+    schema = ("gender string, first_name string, last_name string, email string, "
+              "country string, city string, registered_date timestamp, dob_date timestamp")
+    rows = [("m", None, "x", None, None, None, None, None),
+            ("m", "x", None, None, None, None, None, None),
+            ("m", "x", None, None, None, None, None, None),
+            ("m|x", None, None, None, None, None, None, None),
+            ("f", "y", None, None, None, None, None, None)]
+    got = quality.hashdiff_collisions(spark.createDataFrame(rows, schema)).collect()
+    assert [(r["tuples"], r["rows"]) for r in got] == [(3, 4)]
