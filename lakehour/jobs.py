@@ -152,9 +152,13 @@ def hot_users(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def parse_json_payload(spark: SparkSession, tables_root: str) -> DataFrame:
-    """The nine declared payload leaves of every distinct message, as text."""
-    messages = raw(spark, tables_root).dropDuplicates(MESSAGE_KEY)
-    leaves = flatten_payload(messages, keep=MESSAGE_KEY, date_columns=())
+    """The nine declared payload leaves of every distinct message, as text.
+
+    Leaves are extracted before deduplication, so the shuffle carries nine short strings per
+    row instead of the whole payload.
+    """
+    leaves = flatten_payload(raw(spark, tables_root), keep=MESSAGE_KEY, date_columns=())
+    leaves = leaves.dropDuplicates(MESSAGE_KEY)
     renamed = {"uuid": "login_uuid", "first_name": "name_first", "last_name": "name_last",
                "country": "location_country", "city": "location_city",
                "registered_date": "registered_date_text", "dob_date": "dob_date_text"}
@@ -176,8 +180,7 @@ def flatten_payload_job(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def parse_timestamp_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Registration and birth date texts of every distinct message, with parsed timestamps."""
-    messages = raw(spark, tables_root).dropDuplicates(MESSAGE_KEY)
-    flat = flatten_payload(messages, keep=MESSAGE_KEY)
+    flat = flatten_payload(raw(spark, tables_root), keep=MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
     return flat.select(
         *MESSAGE_KEY, "registered_text", parse_timestamp("registered_text").alias("registered_date"),
         "dob_text", parse_timestamp("dob_text").alias("dob_date"),
