@@ -146,10 +146,15 @@ def payload_field_census(raw: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    """Distinct messages per hour whose payload yields no user id, with the reason."""
-    rows = raw.dropDuplicates(HOUR_MESSAGE_KEY).withColumn("_uuid", _uuid())
+    """Distinct messages per hour whose payload yields no user id, with the reason.
+
+    Copies of a message within an hour are identical, so rows are filtered before they are
+    deduplicated and only the few bad messages cross the shuffle.
+    """
+    rows = raw.withColumn("_uuid", _uuid()).filter(F.col("_uuid").isNull())
+    rows = rows.dropDuplicates(HOUR_MESSAGE_KEY)
     rows = rows.withColumn("reason", payload_problem("payload", "_uuid"))
-    return rows.filter(F.col("_uuid").isNull()).select(
+    return rows.select(
         *HOUR_MESSAGE_KEY, "kafka_key", "kafka_timestamp", "payload", "reason"
     )
 
