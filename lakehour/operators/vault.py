@@ -123,8 +123,9 @@ def new_hub_keys(silver: DataFrame, hub: DataFrame, business_key: str = "uuid",
     if broadcast_rows is None:
         return unseen(hub_candidates(silver, business_key), hub.select("user_hk"), ["user_hk"],
                       ["user_bk"])
+    # Distinct business keys hash to distinct hash keys, so candidates are unique already.
     return unseen_checked(hub_candidates(silver, business_key), hub.select("user_hk"),
-                          ["user_hk"], ["user_bk"], broadcast_rows)
+                          ["user_hk"], ["user_bk"], broadcast_rows, unique=True)
 
 
 def new_satellite_versions(silver: DataFrame, satellite: DataFrame,
@@ -152,7 +153,8 @@ BROADCAST_CANDIDATE_ROWS = 250_000
 
 def unseen_checked(candidates: DataFrame, existing: DataFrame, keys: Sequence[str],
                    carry: Sequence[str],
-                   broadcast_rows: int = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
+                   broadcast_rows: int = BROADCAST_CANDIDATE_ROWS,
+                   unique: bool = False) -> DataFrame:
     """:func:`unseen`, without shuffling history when the candidates are provably small.
 
     Candidates are deduplicated once and checkpointed, which cuts their lineage and gives
@@ -160,11 +162,15 @@ def unseen_checked(candidates: DataFrame, existing: DataFrame, keys: Sequence[st
     once and filtered map-side against a broadcast of the candidate keys (a null-safe semi
     join), so only history rows that share a key with a candidate take part; an incremental
     load against a large history then moves almost nothing. Beyond the limit the single
-    aggregation of :func:`unseen` is used, which never broadcasts.
+    aggregation of :func:`unseen` is used, which never broadcasts. ``unique`` says the
+    candidates already hold one row per key, which spares their deduplication.
     """
     checkpoint_root(candidates.sparkSession)
-    deduped = (candidates.groupBy(*keys).agg(F.min(F.struct(*carry)).alias("_v"))
-               .checkpoint(eager=True))
+    if unique:
+        deduped = candidates.select(*keys, F.struct(*carry).alias("_v"))
+    else:
+        deduped = candidates.groupBy(*keys).agg(F.min(F.struct(*carry)).alias("_v"))
+    deduped = deduped.checkpoint(eager=True)
     flat = deduped.select(*keys, *[F.col(f"_v.{name}").alias(name) for name in carry])
     if deduped.count() > broadcast_rows:
         return unseen(flat, existing, keys, carry)
