@@ -1,64 +1,82 @@
 """Toxicity of texts by a support vector machine on a gapped subsequence kernel.
 
 Two strings are alike when they share subsequences of four letters; a letter inserted between
-two of them halves their weight, so an insult is still recognised when it is stretched, dotted
+two of them lowers their weight, so an insult is still recognised when it is stretched, dotted
 or misspelt. The machine works on Nystroem features: the kernel values against a few landmark
 words. Its decision is linear in those values, so all landmarks together reduce to one weight
 per subsequence, and a text is scored by table lookups over its bytes.
 
 Labels belong to whole documents while insults are single words. Training therefore alternates:
-each toxic document stands for its most suspicious word, each clean document for its own, and the
-machine is fitted to tell the two apart. A document's score is that of its worst stretch of text.
+each toxic document stands for its most suspicious word, each clean document for many, and the
+machine is fitted to tell the two apart. A document's score is that of its worst word.
 
-Accents and case are ignored. Null and empty texts score like a text without a suspicious word.
+The start of a word counts as a letter. Case is ignored. Null and empty texts score like a text without a suspicious word.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehour.llm.labelled import training_sample
-from lakehour.llm.words import blocks
+from lakehour.llm.words import Words, blocks
 
 #: Labelled documents of each class that training reads at most.
-SAMPLE_PER_CLASS = 3000
-LANDMARKS = 160
-STRETCH = 12
-DECAY = 0.5
-ROUNDS = 4
+SAMPLE_PER_CLASS = 2000
+LANDMARKS = 240
+DECAY = 0.75
+ROUNDS = 3
+#: Words of clean documents that the machine is told apart from at first; mistaken ones are added.
+CLEAN_WORDS = 6000
 
 _CODES = np.zeros(256, np.uint8)
 _CODES[ord("a") : ord("z") + 1] = _CODES[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _CODES[ord("0") : ord("9") + 1] = 27
-# The second bytes of the letters from U+00C0 to U+00FF, as their letters without accents.
-for _half in (0x80, 0xA0):
-    _CODES[_half : _half + 32] = [_CODES[ord(c)] for c in "aaaaaaaceeeeiiiidnooooooouuuuyts"]
+# The start of a word counts as a letter; letters beyond ASCII share three codes by their last byte.
+_CODES[[0, 32, *range(9, 14)]] = 28
+_CODES[0x80:0xC0] = 29 + np.arange(64) % 3
+_IS_SPACE = np.zeros(256, bool)
+_IS_SPACE[[0, 32, *range(9, 14)]] = True
+_INDEX = np.arange(1 << 20)
+_ALL_LETTERS = np.all([(_INDEX >> shift) & 31 > 0 for shift in (0, 5, 10, 15)], axis=0)
 _STEPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
 
-def _subsequences(codes: np.ndarray):
-    """For each spacing of four letters: the index of the subsequence starting at each place, and its weight."""
-    size = len(codes) - 6
-    wide = codes.astype(np.int32)
-    pairs = {step: (wide[: len(wide) - step] << 5) | wide[step:] for step in (1, 2)}
+def _subsequences(data: np.ndarray):
+    """For each spacing of four letters: the index of the subsequence starting at each byte, and its weight.
+
+    The last six bytes are padding. Index 0 stands for a subsequence that leaves its word.
+    """
+    size = len(data) - 6
+    codes = _CODES[data].astype(np.int32)
+    pairs = {step: (codes[: len(codes) - step] << 5) | codes[step:] for step in (1, 2)}
+    letter = ~_IS_SPACE[data]
+    inside = [np.ones(size, bool)]
+    for k in range(1, 7):
+        inside.append(inside[-1] & letter[k : k + size])
     for a, b, c in _STEPS:
-        yield (pairs[a][:size] << 10) | pairs[c][a + b : a + b + size], DECAY ** (a + b + c - 3)
+        index = (pairs[a][:size] << 10) | pairs[c][a + b : a + b + size]
+        yield index * inside[a + b + c], DECAY ** (a + b + c - 3)
+
+
+def _norm(letters):
+    """About the root of the kernel with itself of a word of so many letters, so that long words don't score higher."""
+    return np.sqrt(np.maximum(letters - 3, 1))
 
 
 def _profile(word: bytes) -> dict[int, float]:
     """Weight of each subsequence of four letters in a word."""
-    codes = _CODES[np.frombuffer(word + bytes(6), np.uint8)]
     profile: dict[int, float] = {}
-    for index, weight in _subsequences(codes):
-        for i in index[(index & 31 > 0) & (index >> 5 & 31 > 0) & (index >> 10 & 31 > 0) & (index >> 15 > 0)].tolist():
-            profile[i] = profile.get(i, 0.0) + weight
+    data = np.frombuffer(b" " + word + bytes(6), np.uint8)
+    norm = _norm(np.count_nonzero(_CODES[data[1:-6]]))
+    for index, weight in _subsequences(data):
+        for i in index[_ALL_LETTERS[index]].tolist():
+            profile[i] = profile.get(i, 0.0) + weight / norm
     return profile
 
 
@@ -85,59 +103,49 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def worst(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
-        """The highest score of a stretch of each text, and the words around it."""
-        scores, found = [], []
+    def worst(self, texts: pa.Array, name: bool = False) -> tuple[np.ndarray, list[bytes]]:
+        """The score of each text's worst word (0 without words) and, when asked, the word."""
+        scores, names = [], []
         for start, stop in blocks(texts):
-            part = pc.fill_null(texts[start:stop].cast(pa.large_string()), "")
-            gap = pa.scalar("\n" * STRETCH, pa.large_string())
-            _, offsets, data = pc.binary_join_element_wise(part, gap, pa.scalar("", pa.large_string())).buffers()
-            edges = np.frombuffer(offsets, np.int64)[: len(part) + 1]
-            data = np.frombuffer(data, np.uint8)[: edges[-1]]
-            total = np.zeros(len(data) + 1)
-            gains = np.zeros(len(data) - 6, np.float32)
-            for index, weight in _subsequences(_CODES[data]):
+            words = Words(texts[start:stop], lower=True)
+            gains = np.zeros(len(words.data) + 1, np.float32)
+            # One byte further on, a word's first subsequences start at the space before it.
+            for index, weight in _subsequences(np.concatenate([[np.uint8(32)], words.padded[: len(words.data) + 6]])):
                 gains += np.float32(weight) * self.weights[index]
-            np.cumsum(gains, out=total[1:-6])
-            total[-6:] = total[-7]
-            stretches = total[STRETCH:] - total[:-STRETCH]
-            stretches = np.concatenate([stretches, np.zeros(STRETCH - 1)])
-            scores.append(np.maximum.reduceat(stretches, edges[:-1]))
-            if self.slope == 0:
-                for n, (a, b) in enumerate(zip(edges, edges[1:])):
-                    at = a + int(stretches[a:b].argmax())
-                    near = data[max(a, at - 24) : min(b, at + STRETCH + 24)].tobytes()
-                    words = [m for m in re.finditer(rb"\S+", near) if m.end() > at - max(a, at - 24)]
-                    found.append(max((m[0] for m in words[:3]), key=self.word_score, default=b""))
-        return np.concatenate(scores) if scores else np.zeros(0), found
-
-    def word_score(self, word: bytes) -> float:
-        return float(sum(v * self.weights[i] for i, v in _profile(word).items()))
+            worst = np.zeros(stop - start)
+            if len(words.starts):
+                letters = np.add.reduceat(_CODES[words.data] > 0, words.starts, dtype=np.int32)
+                each = np.add.reduceat(gains, words.starts) / _norm(letters)
+                full = words.counts > 0
+                worst[full] = np.maximum.reduceat(each, words.first[:-1][full])
+            scores.append(worst)
+            for a, b in zip(words.first, words.first[1:]) if name else ():
+                top = a + int(each[a:b].argmax()) if b > a else None
+                names.append(b"" if top is None else words.data[words.starts[top] : words.ends[top]].tobytes())
+        return np.concatenate(scores) if scores else np.zeros(0), names
 
     def probability(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts)[0] + self.offset, -30, 30)))
 
 
 def _first_suspicion(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Log odds of each subsequence of adjacent letters to occur in toxic rather than clean texts."""
+    """How much more often each subsequence occurs in toxic than in clean texts."""
     seen = np.zeros((2, 1 << 20), np.float32)
     for text, label in zip(texts, toxic):
-        codes = _CODES[np.frombuffer(text.as_py().encode() + bytes(7), np.uint8)]
-        index, _ = next(_subsequences(codes))
-        seen[int(label), np.unique(index)] += 1
-    clean, bad = (seen[k] + 0.5 for k in (0, 1))
-    odds = np.log(bad / (toxic.sum() + 1)) - np.log(clean / ((~toxic).sum() + 1))
-    odds[(seen[1] < 2) | (odds < 0)] = 0
-    letters = np.arange(1 << 20)
-    odds[(letters & 31 == 0) | (letters >> 5 & 31 == 0) | (letters >> 10 & 31 == 0) | (letters >> 15 == 0)] = 0
-    return odds * np.sqrt(seen[1])
-
-
-def _fit_machine(features: np.ndarray, positive: np.ndarray, cost: float = 10.0) -> np.ndarray:
+        data = np.frombuffer(b" " + (text.as_py() or "").lower().encode() + bytes(6), np.uint8)
+        here = np.zeros(1 << 20, bool)
+        for index, _ in _subsequences(data):
+            here[index] = True
+        seen[int(label)] += here
+    odds = np.log((seen[1] + 0.5) / (toxic.sum() + 1)) - np.log((seen[0] + 0.5) / ((~toxic).sum() + 1))
+    return np.where((seen[1] >= 2) & (odds > 0) & _ALL_LETTERS, odds * np.sqrt(seen[1]), 0).astype(np.float32)
+
+
+def _fit_machine(features: np.ndarray, positive: np.ndarray, share: np.ndarray, cost: float = 10.0) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss; the last belongs to the constant."""
     x = np.hstack([features, np.ones((len(features), 1))])
     y = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())) * len(y)
+    share = share * np.where(positive, 0.5 / share[positive].sum(), 0.5 / share[~positive].sum()) * len(y)
     w = np.zeros(x.shape[1])
     for _ in range(30):
         active = y * (x @ w) < 1
@@ -165,34 +173,34 @@ def train(texts: pa.Array, labels: list[int], landmarks: int = LANDMARKS) -> Tox
     toxic = np.array(labels, bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 5.0 if toxic.any() else -5.0)
-    model = ToxicityModel(_first_suspicion(texts, toxic).astype(np.float32), 0.0)
-    clean_words: dict[bytes, None] = {}
+    model = ToxicityModel(_first_suspicion(texts, toxic))
+    clean = Words(texts.filter(pa.array(~toxic)), lower=True)
+    _, one_each = np.unique(clean.hashes(), return_index=True)
+    some = np.random.default_rng(0).permutation(one_each)[:CLEAN_WORDS]
+    known_clean = dict.fromkeys(clean.data[clean.starts[i] : clean.ends[i]].tobytes() for i in some)
     for _ in range(ROUNDS):
-        _, words = model.worst(texts)
-        bad = list(dict.fromkeys(w.lower() for w, t in zip(words, toxic) if t and w))
-        count = {w: 0 for w in bad}
-        for w, t in zip(words, toxic):
-            if t and w:
-                count[w.lower()] += 1
-        clean_words.update(dict.fromkeys(w.lower() for w, t in zip(words, toxic) if not t and w))
-        good = [w for w in clean_words if w not in count]
-        common = sorted(bad, key=lambda w: (-count[w], w))[: landmarks * 3 // 4]
-        marks = [_profile(w) for w in common + good[-(landmarks // 4) :]]
-        marks = [m for m in marks if m]
-        if not marks:
+        _, words = model.worst(texts, name=True)
+        count = Counter(w for w, t in zip(words, toxic) if t and w)
+        mistaken = dict.fromkeys(w for w, t in zip(words, toxic) if not t and w)
+        known_clean.update(mistaken)
+        bad = [w for w in count if w not in known_clean]
+        good = list(known_clean)
+        common = sorted(bad, key=lambda w: (-count[w], w))[: landmarks // 2]
+        marks = [m for m in map(_profile, common + list(mistaken)[: landmarks // 2]) if m]
+        if not bad or not marks:
             break
         inner = _kernel(marks, marks)
         values, vectors = np.linalg.eigh(inner + 1e-3 * np.trace(inner) / len(inner) * np.eye(len(inner)))
         whiten = vectors @ np.diag(values**-0.5) @ vectors.T
         features = _kernel([_profile(w) for w in bad + good], marks) @ whiten
-        machine = _fit_machine(features, np.arange(len(features)) < len(bad))
+        share = np.array([count[w] for w in bad] + [1] * len(good), float)
+        machine = _fit_machine(features, np.arange(len(features)) < len(bad), share)
         table = np.zeros(1 << 20, np.float32)
         for weight, mark in zip(whiten @ machine[:-1], marks):
             for i, v in mark.items():
                 table[i] += weight * v
-        model = ToxicityModel(table, 0.0)
-    scores, _ = model.worst(texts)
-    model.slope, model.offset = _calibrate(scores, toxic)
+        model = ToxicityModel(table)
+    model.slope, model.offset = _calibrate(model.worst(texts)[0], toxic)
     return model
 
 

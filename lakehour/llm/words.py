@@ -50,7 +50,7 @@ class Words:
             padded[:size] = np.frombuffer(data, np.uint8)[:size]
         if lower:
             padded = _LOWER[padded]
-        self._padded, self.data = padded, padded[:size]
+        self.padded, self.data = padded, padded[:size]
         space = np.ones(size + 1, bool)
         space[1:] = _IS_SPACE[self.data]
         turns = np.flatnonzero(space[1:] != space[:-1])
@@ -69,7 +69,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word's bytes."""
-        eight = np.ndarray(len(self._padded) - 8, "<u8", self._padded, strides=(1,))
+        eight = np.ndarray(len(self.padded) - 8, "<u8", self.padded, strides=(1,))
         at, left = self.starts, self.ends - self.starts
         out = mix((eight[at] & _KEEP_BYTES[np.minimum(left, 8)]) ^ (left.astype(np.uint64) * _ODD))
         more = np.flatnonzero(left > 8)
