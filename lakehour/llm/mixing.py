@@ -28,7 +28,7 @@ MAX_PERIOD_SLOTS = 100_000
 #: More sources than this are refused: the order of one period is held in memory.
 MAX_SOURCES = 10_000
 #: Documents numbered together; a large source spreads over many such buckets.
-BUCKET_DOCUMENTS = 20_000
+BUCKET_DOCUMENTS = 5_000
 
 
 def whole_slots(weights: dict, period: int) -> dict:

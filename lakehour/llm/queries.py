@@ -11,6 +11,7 @@ from lakehour.llm import (
     language_model,
     licenses,
     mixing,
+    passages,
     quality_model,
     secrets,
     simhash,
@@ -37,6 +38,11 @@ def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").where(remainder(4) != 2)
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that documents share, each linked to one document that holds it."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are, or carry a line that is, the text of a known licence."""
     return licenses.license_matches(table(spark, folder, "documents"))
