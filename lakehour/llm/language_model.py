@@ -27,8 +27,8 @@ from lakehour.sources.workspace import run_folder
 
 MAX_ORDER = 6
 TRIE_BITS = 20
-#: Most common words that are sent to every task.
-COMMON_WORDS = 200_000
+#: Words that are at least one in so many of the corpus are sent to every task; there can't be more of them.
+COMMON_SHARE = 1_000_000
 END = b"\n"
 _END_HASH = np.int64(-1)
 
@@ -208,7 +208,7 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     words.select("hash", "n", chance("word").alias("log_chance")).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
-    top = scored.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toArrow().sort_by("hash")
+    top = scored.where((F.col("n") > 0) & (F.col("n") >= tokens / COMMON_SHARE)).toArrow().sort_by("hash")
     n = top["n"].to_numpy()
     common = top["hash"].to_numpy(), np.log10(n + 1), (n > 0).astype(float), top["log_chance"].to_numpy()
     end = scored.where(F.col("hash") == int(_END_HASH)).select("n", "log_chance").first() or (0, 0.0)
