@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,49 +23,26 @@ def approx_distinct_users(silver: DataFrame, group: str = "country", user: str =
     )
 
 
-def _summaries(column: str, k: int):
-    # Self-contained so that executors need nothing but pandas to run it.
-    def reduce(counts: pd.Series) -> pd.Series:
-        """Misra-Gries reduction: keep at most k counters, lowering each by the (k+1)-th."""
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarize(batches):
-        counts = pd.Series(dtype="float64")
-        for pdf in batches:
-            values = pdf[column].dropna()
-            counts = counts.add(values.value_counts().astype("float64"), fill_value=0)
-            if len(counts) > 8 * k:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame({column: counts.index.astype(object), "_est": counts.values})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
                   exclude_below: float = 0.005, max_error: float = 0.005) -> DataFrame:
     """Frequent values with a guaranteed bound on misses and on count error.
 
-    Every task keeps a mergeable Misra-Gries summary of at most ``k`` counters of its rows, so
-    its estimates undercount by at most its rows / (k + 1); summing the summaries bounds the
-    total error by total / (k + 1). With ``k`` chosen so that this bound is at most
-    ``min(max_error, (support - exclude_below) / 2)`` of the total, the result holds every value
-    whose count exceeds ``support`` of the total and none whose count is below
-    ``exclude_below``, and ``approx_count`` is within ``max_error`` of the total.
+    ``approx_top_k`` keeps a mergeable frequent-items sketch whose counts are off by at most
+    3.5 / (counters tracked) of the total. With enough counters for that to be within
+    ``min(max_error, (support - exclude_below) / 2)``, the result holds every value whose count
+    exceeds ``support`` of the total and none whose count is below ``exclude_below``, and
+    ``approx_count`` is within ``max_error`` of the total.
     """
     eps = min(max_error, (support - exclude_below) / 2)
-    k = int(math.ceil(1.0 / eps))
-    schema = f"{column} string, _est double"
-    partial = df.select(column).mapInPandas(_summaries(column, k), schema)
-    merged = partial.groupBy(column).agg(F.sum("_est").alias("_est"))
-    total = df.select(F.count(column).cast("double")).scalar()
-    threshold = (F.lit(support) - F.lit(eps)) * total
-    return merged.filter(F.col("_est") >= threshold).select(
-        column, F.col("_est").alias("approx_count")
-    )
+    tracked = math.ceil(3.5 / eps)
+    # At most this many values can hold the least share a reported value may have.
+    most = math.ceil(1 / exclude_below)
+    values = df.select(column).where(F.col(column).isNotNull())
+    top_k = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(max(tracked, most)))
+    top = values.agg(top_k.alias("_top"), F.count(column).alias("_total"))
+    return (top.select(F.inline("_top").alias("item", "count"), "_total")
+            .where(F.col("count") >= (support - eps) * F.col("_total"))
+            .select(F.col("item").alias(column), F.col("count").cast("double").alias("approx_count")))
 
 
 def approx_landing_delay_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

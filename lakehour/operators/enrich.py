@@ -47,17 +47,21 @@ def learn_gender_by_name(silver: DataFrame, min_rows: int = 3,
 def fill_gender(silver: DataFrame, model: DataFrame) -> DataFrame:
     """Silver rows with ``gender_filled``: the usable given gender, else the learned one.
 
-    ``gender_source`` says which: ``given``, ``inferred`` or ``unknown``. The model holds one
-    row per name, so the join is planned by Spark from its size.
+    ``gender_source`` says which: ``given``, ``inferred`` or ``unknown``. Only rows that lack a
+    gender and have a name are joined with the model, so neither missing names nor the names of
+    complete rows gather in one task.
     """
-    rows = silver.withColumns({"name_key": name_key(), "_given": normalized_gender()})
-    joined = rows.join(model, "name_key", "left")
-    filled = F.coalesce(F.col("_given"), F.col("inferred_gender"))
+    rows = silver.select(
+        "year", "month", "day", "hour", "kafka_partition", "kafka_offset", "uuid", "first_name",
+        "gender", normalized_gender().alias("_given"), name_key().alias("name_key"))
+    needs_model = F.col("_given").isNull() & F.col("name_key").isNotNull()
+    joined = rows.where(needs_model).join(model, "name_key", "left")
+    complete = rows.where(~needs_model)
     source = (F.when(F.col("_given").isNotNull(), F.lit("given"))
               .when(F.col("inferred_gender").isNotNull(), F.lit("inferred"))
               .otherwise(F.lit("unknown")))
-    return joined.select(
+    return joined.unionByName(complete, allowMissingColumns=True).select(
         "year", "month", "day", "hour", "kafka_partition", "kafka_offset", "uuid",
-        "first_name", "gender", filled.alias("gender_filled"), source.alias("gender_source"),
-        F.when(F.col("_given").isNull(), F.col("confidence")).alias("confidence"),
+        "first_name", "gender", F.coalesce("_given", "inferred_gender").alias("gender_filled"),
+        source.alias("gender_source"), "confidence",
     )

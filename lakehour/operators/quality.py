@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakehour.functions.hashing import hash_diff, hash_key
-from lakehour.functions.json import parse_payload, payload_problem
+from lakehour.functions.json import parse_payload, payload_problem, top_level_names
 from lakehour.functions.timestamps import hour_end, hour_start
 from lakehour.profile import ATTRIBUTES, DATE_COLUMNS, DECLARED_FIELDS, HOUR_COLUMNS, MESSAGE_KEY
 
@@ -139,7 +139,7 @@ def payload_field_census(raw: DataFrame) -> DataFrame:
     """
     fields = raw.select(
         *MESSAGE_KEY,
-        F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field_name"),
+        F.explode(top_level_names("payload")).alias("field_name"),
     ).distinct()
     counts = fields.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))
     return counts.withColumn("declared", F.col("field_name").isin(DECLARED_FIELDS))

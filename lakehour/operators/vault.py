@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from lakehour.functions.hashing import hash_diff, hash_key
 from lakehour.profile import ATTRIBUTES, DATE_COLUMNS
-from lakehour.sources.workspace import checkpoint_root
 
 
 def project_columns(silver: DataFrame, business_key: str = "uuid",
@@ -114,70 +113,16 @@ def unseen(candidates: DataFrame, existing: DataFrame, keys: Sequence[str],
     )
 
 
-def new_hub_keys(silver: DataFrame, hub: DataFrame, business_key: str = "uuid",
-                 broadcast_rows: int | None = None) -> DataFrame:
-    """Distinct business keys of ``silver`` whose hash key the hub does not hold.
-
-    With ``broadcast_rows`` the comparison is size-checked (:func:`unseen_checked`).
-    """
-    if broadcast_rows is None:
-        return unseen(hub_candidates(silver, business_key), hub.select("user_hk"), ["user_hk"],
-                      ["user_bk"])
-    # Distinct business keys hash to distinct hash keys, so candidates are unique already.
-    return unseen_checked(hub_candidates(silver, business_key), hub.select("user_hk"),
-                          ["user_hk"], ["user_bk"], broadcast_rows, unique=True)
+def new_hub_keys(silver: DataFrame, hub: DataFrame, business_key: str = "uuid") -> DataFrame:
+    """Distinct business keys of ``silver`` whose hash key the hub does not hold."""
+    return unseen(hub_candidates(silver, business_key), hub, ["user_hk"], ["user_bk"])
 
 
 def new_satellite_versions(silver: DataFrame, satellite: DataFrame,
                            business_key: str = "uuid",
                            attributes: Sequence[str] = ATTRIBUTES,
-                           timestamp_attributes: Sequence[str] = DATE_COLUMNS,
-                           broadcast_rows: int | None = None) -> DataFrame:
-    """``(user_hk, hashdiff)`` versions of ``silver`` absent from all satellite history.
-
-    With ``broadcast_rows`` the comparison is size-checked (:func:`unseen_checked`).
-    """
+                           timestamp_attributes: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """``(user_hk, hashdiff)`` versions of ``silver`` absent from all satellite history."""
     tuples = silver.select(business_key, *attributes).distinct()
     hashed = with_hashes(tuples, business_key, attributes, timestamp_attributes)
-    history = satellite.select("user_hk", "hashdiff")
-    if broadcast_rows is None:
-        return unseen(hashed, history, ["user_hk", "hashdiff"], list(attributes))
-    return unseen_checked(hashed, history, ["user_hk", "hashdiff"], list(attributes),
-                          broadcast_rows)
-
-
-# Candidate keys broadcast to filter history must stay below this many rows (two 64-character
-# hashes per row, so roughly 40 MB).
-BROADCAST_CANDIDATE_ROWS = 250_000
-
-
-def unseen_checked(candidates: DataFrame, existing: DataFrame, keys: Sequence[str],
-                   carry: Sequence[str],
-                   broadcast_rows: int = BROADCAST_CANDIDATE_ROWS,
-                   unique: bool = False) -> DataFrame:
-    """:func:`unseen`, without shuffling history when the candidates are provably small.
-
-    Candidates are deduplicated once and checkpointed, which cuts their lineage and gives
-    their exact row count. When that count is within ``broadcast_rows``, history is scanned
-    once and filtered map-side against a broadcast of the candidate keys (a null-safe semi
-    join), so only history rows that share a key with a candidate take part; an incremental
-    load against a large history then moves almost nothing. Beyond the limit the single
-    aggregation of :func:`unseen` is used, which never broadcasts. ``unique`` says the
-    candidates already hold one row per key, which spares their deduplication.
-    """
-    checkpoint_root(candidates.sparkSession)
-    if unique:
-        deduped = candidates.select(*keys, F.struct(*carry).alias("_v"))
-    else:
-        deduped = candidates.groupBy(*keys).agg(F.min(F.struct(*carry)).alias("_v"))
-    deduped = deduped.checkpoint(eager=True)
-    flat = deduped.select(*keys, *[F.col(f"_v.{name}").alias(name) for name in carry])
-    if deduped.count() > broadcast_rows:
-        return unseen(flat, existing, keys, carry)
-    probe = deduped.select(*[F.col(k).alias(f"_c_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = existing[k].eqNullSafe(probe[f"_c_{k}"])
-        cond = c if cond is None else cond & c
-    seen = existing.select(*keys).join(F.broadcast(probe), cond, "left_semi")
-    return _null_safe_anti(flat, seen, keys)
+    return unseen(hashed, satellite, ["user_hk", "hashdiff"], list(attributes))

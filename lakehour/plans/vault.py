@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lakehour.functions.timestamps import timestamp_literal
 from lakehour.operators.ingest import resolve_load_time, stamp_audit
 from lakehour.operators.vault import (
-    BROADCAST_CANDIDATE_ROWS,
     conform_schema,
     new_hub_keys,
     new_satellite_versions,
@@ -30,24 +29,18 @@ class TargetLoad:
     rows_after: int | None = None
 
 
-def new_hub_rows(spark: SparkSession, silver: DataFrame, hub_path: str, load_time: datetime,
-                 broadcast_rows: int | None = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
-    """Hub rows a load would append: unseen keys, stamped and cast to the hub schema.
-
-    ``broadcast_rows`` bounds the candidate keys broadcast to filter history; ``None`` always
-    uses the single-aggregation comparison.
-    """
+def new_hub_rows(spark: SparkSession, silver: DataFrame, hub_path: str, load_time: datetime) -> DataFrame:
+    """Hub rows a load would append: unseen keys, stamped and cast to the hub schema."""
     existing = scan_optional_target(spark, hub_path, HUB_SCHEMA)
-    new = new_hub_keys(silver, existing, broadcast_rows=broadcast_rows)
+    new = new_hub_keys(silver, existing)
     return conform_schema(stamp_audit(new, load_time, "load_dts", RECORD_SOURCE), HUB_SCHEMA)
 
 
 def new_satellite_rows(spark: SparkSession, silver: DataFrame, sat_path: str,
-                       load_time: datetime,
-                       broadcast_rows: int | None = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
+                       load_time: datetime) -> DataFrame:
     """Satellite rows a load would append: versions absent from all history."""
     existing = scan_optional_target(spark, sat_path, SATELLITE_SCHEMA)
-    new = new_satellite_versions(silver, existing, broadcast_rows=broadcast_rows)
+    new = new_satellite_versions(silver, existing)
     return conform_schema(stamp_audit(new, load_time, "load_dts", None), SATELLITE_SCHEMA)
 
 

@@ -17,6 +17,7 @@ from lakehour.functions import (
     payload_problem,
     utc_text,
 )
+from lakehour.functions.json import top_level_names
 from lakehour.profile import ATTRIBUTES, DATE_COLUMNS
 
 
@@ -31,7 +32,11 @@ def _parse(spark, payloads):
                                      '{"gender": "f", "name": {"title": "Ms", "last":',
                                      '{"gender":"f",,"email":"x"}',
                                      '[{"gender":"m"}]', '{"results":[{"gender":"m"}],"info":{}}',
-                                     "123", "null", '"text"', "{'gender':'m'}"])
+                                     "123", "null", '"text"', "{'gender':'m'}",
+                                     '{"gender":"m"} junk', '{"gender":"m"}{"gender":"f"}',
+                                     '{"gender":"m"},{"gender":"f"}', '{"gender":"m"},"x":1',
+                                     '{"gender":"m","x":"a\nb"}', '{"gender":012}',
+                                     '{"gender":NaN}', '{"gender":"m"}]'])
 def test_non_objects_give_all_null(spark, payload):
     (p,) = _parse(spark, [payload])
     assert p is None or all(v is None for v in p.asDict().values())
@@ -47,6 +52,30 @@ def test_field_rules(spark):
     assert p["name"]["first"] == "Н"
 
 
+def test_numbers_keep_their_text(spark):
+    """Also beside strings that look like fields, and in texts far longer than usual."""
+    long = '"x":"' + 'a\\"1' * 100_000 + '",'
+    first, second = _parse(spark, [
+        '{"gender":1.50,"email":"\\"gender\\":5","login":{"uuid":1e2},"name":{"first":-0.10}}',
+        "{" + long + '"gender" : 7 , "email":true}'])
+    assert first["gender"] == "1.50" and first["login"]["uuid"] == "1e2"
+    assert first["email"] == '"gender":5' and first["name"]["first"] == "-0.10"
+    assert second["gender"] == "7" and second["email"] == "true"
+
+
+def test_field_names_and_reasons_of_odd_payloads(spark):
+    cases = [('{"a":1,"a":2,"b":null}', ["a", "b"], "no_uuid"), ('{"a":1} junk', None, "malformed"),
+             ("12 junk", None, "malformed"), ("12", None, "not_object"), ("null", None, "not_object"),
+             ("1,2", None, "malformed"), ("[{}]", None, "not_object"), ("{'a':1}", None, "malformed"),
+             ('{"a":"x\ny"}', None, "malformed"), ("{}", [], "no_uuid"), ("", None, "empty"),
+             (None, None, "null")]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, payload string")
+    rows = df.select(top_level_names("payload").alias("names"),
+                     payload_problem("payload", F.lit(None).cast("string")).alias("reason"), "i")
+    for r in rows.collect():
+        assert (r["names"], r["reason"]) == cases[r["i"]][1:]
+
+
 @pytest.mark.parametrize("text,expected", [
     ("2015-03-04T05:06:07+02:00", dt.datetime(2015, 3, 4, 3, 6, 7)),
     ("2015-03-04", dt.datetime(2015, 3, 4)),

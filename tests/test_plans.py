@@ -133,21 +133,15 @@ def test_backfill_scan_is_pruned_and_free_of_python(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_vault_comparison_paths_agree(spark, duck_for):
+def test_vault_comparison_matches_sql(spark, duck_for):
     tables = data_dir("odd")
     silver = jobs.silver(spark, tables)
-    hub_path = f"{tables}/hub_user.parquet"
-    sat_path = f"{tables}/sat_user_profile.parquet"
-    for make, path, key in [(vault_plans.new_hub_rows, hub_path, "anti_join_key"),
-                            (vault_plans.new_satellite_rows, sat_path, "anti_join_composite")]:
-        results = []
-        for limit in (None, 0, 10**9):
-            rows = make(spark, silver, path, T1, broadcast_rows=limit).collect()
-            results.append(sorted(map(tuple, rows), key=repr))
-        assert results[0] == results[1] == results[2]
+    for make, table, key in [(vault_plans.new_hub_rows, "hub_user", "anti_join_key"),
+                             (vault_plans.new_satellite_rows, "sat_user_profile",
+                              "anti_join_composite")]:
         sql = f"SELECT count(*) FROM ({reference_sql.QUERIES[key]})"
         expected = duck_for(tables).execute(sql).fetchall()[0][0]
-        assert len(results[0]) == expected
+        assert make(spark, silver, f"{tables}/{table}.parquet", T1).count() == expected
 
 
 def test_quarantine_of_an_hour_is_replaced_when_reprocessed(spark):
