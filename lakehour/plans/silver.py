@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakehour.operators.ingest import raw_to_silver_rows, resolve_load_time
-from lakehour.operators.partitions import discover_partitions, hour_files, pending_partitions
+from lakehour.operators.partitions import hour_files
 from lakehour.operators.quality import quarantine
 from lakehour.plans.layout import LakeLayout
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
-from lakehour.sources.listing import storage_listing
+from lakehour.sources.folders import (
+    Hour,
+    HourFolder,
+    folders_of_hours,
+    hidden_folders,
+    hour_folders,
+    remove_own_folder,
+    visible_entries,
+)
 from lakehour.sources.tables import (
+    scan_folders,
     scan_hour_partition,
-    scan_partitioned_table,
+    sink_overwrite,
     sink_partition_overwrite,
 )
-from lakehour.sources.workspace import run_folder
-
-Hour = tuple[int, int, int, int]
 
 
 @dataclass
@@ -42,100 +52,87 @@ def _write_silver(rows: DataFrame, silver_root: str, many_hours: bool = True) ->
     return sink_partition_overwrite(rows, silver_root)
 
 
-def _write_quarantine(raw: DataFrame, quarantine_root: str) -> int:
-    bad = quarantine(raw)
-    return sink_partition_overwrite(bad.hint("rebalance", *HOUR_COLUMNS), quarantine_root)
+def _files_by_folder(spark: SparkSession, root: str, hours: Iterable[Hour]) -> dict[str, set[str]]:
+    return {folder.path: {name for name, _ in visible_entries(spark, f"{root}/{folder.path}")}
+            for folder in folders_of_hours(spark, root, hours)}
 
 
-# An hour whose raw files are known to be smaller than this is deduplicated in one task, which
-# saves the shuffle stage; larger hours are shuffled as usual.
-SINGLE_TASK_HOUR_BYTES = 32 * 1024 * 1024
+def _write_quarantine(raw: DataFrame, quarantine_root: str, hours: Iterable[Hour]) -> int:
+    """Replace the quarantine of all processed hours, also of those without a bad message now."""
+    spark, root, hours = raw.sparkSession, quarantine_root.rstrip("/"), list(hours)
+    before = _files_by_folder(spark, root, hours)
+    bad = quarantine(raw).hint("rebalance", *HOUR_COLUMNS)
+    written = sink_partition_overwrite(bad, root)
+    after = _files_by_folder(spark, root, hours)
+    nothing = spark.createDataFrame([], bad.drop(*HOUR_COLUMNS).schema)
+    for folder, files in before.items():
+        # A partition overwrite leaves hours without rows as they were.
+        if files and files == after.get(folder):
+            sink_overwrite(nothing, f"{root}/{folder}")
+    return written
 
 
 def raw_to_silver(spark: SparkSession, layout: LakeLayout, year: int, month: int, day: int,
                   hour: int, load_time: datetime | None = None,
-                  with_quarantine: bool = False, hour_bytes: int | None = None) -> SilverLoad:
+                  with_quarantine: bool = False) -> SilverLoad:
     """Turn one raw landing hour into that hour of silver; safe to rerun.
 
     The hour's raw directory must exist. Rows are parsed, flattened, stamped with the hour and
     one load time, deduplicated per message, and replace only that hour of silver. Zero rows
     write and clear nothing. With ``with_quarantine`` the hour's messages without a user id
-    also replace that hour of the quarantine table. ``hour_bytes``, the size of the hour's raw
-    files when a listing already gave it, lets a small hour skip the dedup shuffle.
+    also replace that hour of the quarantine table.
     """
     lt = resolve_load_time(load_time)
     raw = scan_hour_partition(spark, layout.raw, year, month, day, hour)
-    if hour_bytes is not None and hour_bytes < SINGLE_TASK_HOUR_BYTES:
-        raw = raw.coalesce(1)
     rows = raw_to_silver_rows(raw.drop(*HOUR_COLUMNS), lt, hour=(year, month, day, hour))
-    written = _write_silver(rows, layout.silver, many_hours=False)
     if with_quarantine:
-        _write_quarantine(raw, layout.quarantine)
-    return SilverLoad([(year, month, day, hour)], written, lt)
-
-
-def table_hours(spark: SparkSession, table_root: str) -> DataFrame:
-    """Landing hours holding at least one visible data file in a table, from a file listing."""
-    return discover_partitions(storage_listing(spark, table_root), "")
-
+        _write_quarantine(raw, layout.quarantine, [(year, month, day, hour)])
+    written = _write_silver(rows, layout.silver, many_hours=False)
+    return SilverLoad([(year, month, day, hour)] if written else [], written, lt)
 
-def _relative_files(spark: SparkSession, layout: LakeLayout, table_prefix: str,
-                    table_root: str, listing: DataFrame | None) -> DataFrame:
-    """Visible hour files of one table with keys relative to the table root.
 
-    Without ``listing`` the table is listed with Spark; with one (an object-store inventory
-    whose keys are relative to the lake root) nothing is listed at all.
-    """
+def _folders(spark: SparkSession, table_root: str, table_prefix: str,
+             listing: DataFrame | None) -> list[HourFolder]:
+    """Hour folders of one table, from storage or from an inventory of the whole lake."""
     if listing is None:
-        return hour_files(storage_listing(spark, table_root), "")
+        return hour_folders(spark, table_root)
     prefix = table_prefix.rstrip("/") + "/"
-    files = hour_files(listing, prefix)
-    return files.withColumn("object_key", F.substring("object_key", len(prefix) + 1, 1 << 30))
+    folder = F.regexp_extract(F.substring("object_key", len(prefix) + 1, 1 << 30), r"^(.*/)", 1)
+    rows = hour_files(listing, prefix).select(*HOUR_COLUMNS, folder.alias("folder")).distinct()
+    return [HourFolder(tuple(r[:4]), r["folder"]) for r in rows.collect()]
 
 
-def pending_hour_directories(spark: SparkSession, layout: LakeLayout,
-                             listing: DataFrame | None = None) -> list[tuple[Hour, str]]:
-    """Raw hours silver does not hold, oldest first, each with the raw folder holding it.
+def pending_hour_folders(spark: SparkSession, layout: LakeLayout,
+                         listing: DataFrame | None = None) -> list[HourFolder]:
+    """Raw folders of the hours silver does not hold, oldest first.
 
-    Both tables are listed once, or read from ``listing`` (an inventory of the lake with keys
-    relative to its root, as object stores publish for very large buckets). The folders come
-    from that listing, so the scan that follows reads exactly those folders without listing
-    the raw zone again. The result has one entry per pending hour folder: a short list,
-    bounded by the hours, not the data.
+    Directories of both tables are listed, or taken from ``listing``, an inventory of the lake
+    with keys relative to its root, as object stores publish for very large buckets. The result
+    is bounded by the hours, not the data.
     """
-    raw_files = _relative_files(spark, layout, layout.raw_prefix, layout.raw, listing)
-    silver_files = _relative_files(spark, layout, layout.silver_prefix, layout.silver, listing)
-    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS),
-                                 silver_files.select(*HOUR_COLUMNS).distinct())
-    folders = raw_files.select(
-        *HOUR_COLUMNS, F.regexp_extract("object_key", r"^(.*/)[^/]+$", 1).alias("folder")
-    ).distinct()
-    rows = pending.join(folders, HOUR_COLUMNS).orderBy(*HOUR_COLUMNS, "folder").collect()
-    return [(tuple(int(r[c]) for c in HOUR_COLUMNS), r["folder"]) for r in rows]
+    held = {f.hour for f in _folders(spark, layout.silver, layout.silver_prefix, listing)}
+    raw = _folders(spark, layout.raw, layout.raw_prefix, listing)
+    return sorted(folder for folder in raw if folder.hour not in held)
 
 
 def pending_hours(spark: SparkSession, layout: LakeLayout,
                   listing: DataFrame | None = None) -> list[Hour]:
     """Raw hours silver does not hold, in chronological order (a short list of hours)."""
-    return sorted({hour for hour, _ in pending_hour_directories(spark, layout, listing)})
-
+    return sorted({folder.hour for folder in pending_hour_folders(spark, layout, listing)})
 
-def _scan_folders(spark: SparkSession, raw_root: str, folders: list[str]) -> DataFrame:
-    root = raw_root.rstrip("/")
-    paths = [f"{root}/{f}" for f in folders]
-    return spark.read.schema(RAW_SCHEMA).option("basePath", root).parquet(*paths)
 
-
-def _load_hours(spark: SparkSession, layout: LakeLayout, pending: list[tuple[Hour, str]],
+def _load_hours(spark: SparkSession, layout: LakeLayout, pending: list[HourFolder],
                 load_time: datetime, with_quarantine: bool) -> SilverLoad:
-    hours = sorted({hour for hour, _ in pending})
-    if not hours:
+    if not pending:
         return SilverLoad([], 0, load_time)
-    raw = _scan_folders(spark, layout.raw, sorted({folder for _, folder in pending}))
-    written = _write_silver(raw_to_silver_rows(raw, load_time), layout.silver)
+    hours = {folder.hour for folder in pending}
+    raw = scan_folders(spark, layout.raw, [folder.path for folder in pending], RAW_SCHEMA)
     if with_quarantine:
-        _write_quarantine(raw, layout.quarantine)
-    return SilverLoad(hours, written, load_time)
+        _write_quarantine(raw, layout.quarantine, hours)
+    written = _write_silver(raw_to_silver_rows(raw, load_time), layout.silver)
+    # Hours whose raw files hold no rows stay absent from silver.
+    loaded = {folder.hour for folder in folders_of_hours(spark, layout.silver, hours)}
+    return SilverLoad(sorted(loaded), written, load_time)
 
 
 def backfill_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime | None = None,
@@ -143,14 +140,14 @@ def backfill_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime
                     listing: DataFrame | None = None) -> SilverLoad:
     """Load every raw hour silver does not hold yet, with one scan and one write.
 
-    Pending hours come from file listings of both tables (or from ``listing``, an inventory of
-    the lake), compared as integers; an hour silver holds is never reloaded. The raw scan reads exactly the pending hour folders found by the
-    listing, and dedup is per hour, so the result equals loading the hours one by one. Rerunning after a stop
-    writes only hours still pending; a second run writes nothing.
+    Pending hours come from the directories of both tables (or from ``listing``, an inventory of
+    the lake), compared as integers; an hour silver holds is never reloaded. The raw scan reads
+    exactly the pending folders, and dedup is per hour, so the result equals loading the hours
+    one by one. Rerunning after a stop writes only hours still pending; a second run writes
+    nothing. Only hours that received rows are reported.
     """
-    lt = resolve_load_time(load_time)
-    return _load_hours(spark, layout, pending_hour_directories(spark, layout, listing), lt,
-                       with_quarantine)
+    return _load_hours(spark, layout, pending_hour_folders(spark, layout, listing),
+                       resolve_load_time(load_time), with_quarantine)
 
 
 def rebuild_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime | None = None,
@@ -158,10 +155,10 @@ def rebuild_silver(spark: SparkSession, layout: LakeLayout, load_time: datetime
     """Reprocess every raw hour, replacing those silver hours; other hours stay untouched."""
     lt = resolve_load_time(load_time)
     raw = spark.read.schema(RAW_SCHEMA).parquet(layout.raw)
-    rows = raw_to_silver_rows(raw, lt)
-    written = _write_silver(rows, layout.silver)
     if with_quarantine:
-        _write_quarantine(raw, layout.quarantine)
+        _write_quarantine(raw, layout.quarantine,
+                          {folder.hour for folder in hour_folders(spark, layout.raw)})
+    written = _write_silver(raw_to_silver_rows(raw, lt), layout.silver)
     return SilverLoad([], written, lt)
 
 
@@ -173,42 +170,76 @@ def backfill_silver_by_hour(spark: SparkSession, layout: LakeLayout,
     hour stops the run and raises; a rerun resumes at the first hour still pending.
     """
     lt = resolve_load_time(load_time)
-    raw_files = hour_files(storage_listing(spark, layout.raw), "")
-    pending = pending_partitions(raw_files.select(*HOUR_COLUMNS), table_hours(spark, layout.silver))
-    sizes = raw_files.groupBy(*HOUR_COLUMNS).agg(F.sum("size_bytes").alias("_bytes"))
-    rows = pending.join(sizes, HOUR_COLUMNS).orderBy(*HOUR_COLUMNS).collect()
     done = []
-    for seq, r in enumerate(rows, start=1):
-        y, m, d, h = (int(r[c]) for c in HOUR_COLUMNS)
-        load = raw_to_silver(spark, layout, y, m, d, h, lt, hour_bytes=int(r["_bytes"]))
+    for seq, (y, m, d, h) in enumerate(pending_hours(spark, layout), start=1):
+        load = raw_to_silver(spark, layout, y, m, d, h, lt)
         done.append({"year": y, "month": m, "day": d, "hour": h, "seq": seq,
                      "rows_written": load.rows_written})
     return done
 
 
-def compact_silver(spark: SparkSession, silver_root: str) -> list[Hour]:
-    """Rewrite every hour of silver held in several files into fewer, larger ones.
+def _sized_folders(rows: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Arrange rows so that a write by hour gives each folder at most its number of files."""
+    spark = rows.sparkSession
+    wanted = spark.createDataFrame(list(files.items()), "_folder string, _files int")
+    folder = F.concat(*[part for c in HOUR_COLUMNS for part in (F.lit(f"{c}="), F.col(c), F.lit("/"))])
+    # The share of a row follows from its message, so a task run again gives the same files.
+    share = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.col("_files"))
+    return (rows.withColumn("_folder", folder).join(wanted, "_folder")
+            .repartition("_folder", share).drop("_folder", "_files"))
+
+
+# Partition values read as text keep the names of zero-padded folders.
+_FOLDER_SCHEMA = StructType([StructField(f.name, StringType()) if f.name in HOUR_COLUMNS else f
+                             for f in SILVER_SCHEMA.fields])
+
+
+def compact_silver(spark: SparkSession, silver_root: str,
+                   target_file_bytes: int = 128 * 1024 * 1024) -> list[Hour]:
+    """Rewrite hours of silver held in more files than their size calls for.
 
-    The hours to compact come from a file listing. Their rows are first written to a staging
-    table under the checkpoint directory (cutting the lineage to the files about to be
-    replaced), then replace exactly those hours. Rows are unchanged; other hours are untouched.
+    An hour needs one file for each ``target_file_bytes`` begun; hours with no more than that are
+    left alone. Rows are unchanged, and folders keep their names, zero-padded or not. Rows are
+    staged in a ``_compaction-*`` folder of the table, which scans do not see, before they replace
+    their hours. The staged rows outlive a run that is stopped, for
+    :func:`restore_compacted_hours`. No other job may write the same hours meanwhile.
     """
-    files = hour_files(storage_listing(spark, silver_root), "").withColumn(
-        "folder", F.regexp_extract("object_key", r"^(.*/)[^/]+$", 1))
-    counts = files.groupBy(*HOUR_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_files"), F.collect_set("folder").alias("_folders"))
-    multi = counts.filter(F.col("_files") > 1).orderBy(*HOUR_COLUMNS).collect()
-    hours = [tuple(int(r[c]) for c in HOUR_COLUMNS) for r in multi]
-    if not hours:
+    root = silver_root.rstrip("/")
+    wanted, hours = {}, set()
+    for folder in hour_folders(spark, root):
+        sizes = [size for _, size in visible_entries(spark, f"{root}/{folder.path}")]
+        needed = max(1, math.ceil(sum(sizes) / target_file_bytes))
+        if len(sizes) > needed:
+            wanted[folder.path] = needed
+            hours.add(folder.hour)
+    if not wanted:
         return []
+    staging = f"{root}/_compaction-{uuid.uuid4().hex}"
+    rows = scan_folders(spark, root, wanted, _FOLDER_SCHEMA)
+    sink_partition_overwrite(_sized_folders(rows, wanted), staging)
+    staged = scan_folders(spark, staging, wanted, _FOLDER_SCHEMA)
+    sink_partition_overwrite(_sized_folders(staged, wanted), root)
+    remove_own_folder(spark, staging)
+    return sorted(hours)
+
+
+def restore_compacted_hours(spark: SparkSession, silver_root: str) -> list[Hour]:
+    """Bring back hours that a stopped compaction had removed but not yet replaced.
+
+    Replacing an hour removes its old files first, so a compaction stopped at that moment leaves
+    the hour only in its ``_compaction-*`` folder. Hours that silver holds are not touched. Remove
+    those folders afterwards, or hours deleted later on purpose would return with the next call.
+    """
     root = silver_root.rstrip("/")
-    paths = sorted({f"{root}/{folder}" for r in multi for folder in r["_folders"]})
-    staging = run_folder(spark, "compact-staging")
-    rows = spark.read.schema(SILVER_SCHEMA).option("basePath", root).parquet(*paths)
-    sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), staging)
-    staged = scan_partitioned_table(spark, staging, SILVER_SCHEMA)
-    sink_partition_overwrite(staged.hint("rebalance", *HOUR_COLUMNS), silver_root)
-    return hours
+    restored = []
+    for staging in hidden_folders(spark, root, "_compaction-"):
+        held = {folder.hour for folder in hour_folders(spark, root)}
+        lost = [folder for folder in hour_folders(spark, staging) if folder.hour not in held]
+        if lost:
+            rows = scan_folders(spark, staging, [folder.path for folder in lost], _FOLDER_SCHEMA)
+            sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), root)
+            restored += [folder.hour for folder in lost]
+    return sorted(restored)
 
 
 __all__ = [
@@ -219,5 +250,5 @@ __all__ = [
     "pending_hours",
     "raw_to_silver",
     "rebuild_silver",
-    "table_hours",
+    "restore_compacted_hours",
 ]

@@ -6,15 +6,15 @@ belong to the caller's session.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakehour.functions.paths import hour_id
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
+from lakehour.sources.folders import folders_of_hours, visible_entries
 
 
 def table_path(tables_root: str, name: str) -> str:
@@ -45,18 +45,24 @@ def scan_partitioned_table(spark: SparkSession, root: str,
     return spark.read.schema(schema).parquet(root)
 
 
-def scan_hours(spark: SparkSession, root: str, hour_ids: Sequence[int],
+def scan_folders(spark: SparkSession, root: str, folders: Iterable[str],
+                 schema: StructType) -> DataFrame:
+    """Read only the given hour folders (relative to ``root``); none give no rows."""
+    base = root.rstrip("/")
+    paths = [f"{base}/{folder}" for folder in sorted(set(folders))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+
+def scan_hours(spark: SparkSession, root: str, hour_ids: Iterable[int],
                schema: StructType) -> DataFrame:
     """Read only the given landing hours (``yyyyMMddHH`` ids) of an hour-partitioned table.
 
-    The hour list becomes a filter on partition columns alone, so the scan is pruned to those
-    directories instead of listing and reading the whole table.
+    Neither listing nor reading touches other hours. Hours the table lacks give no rows.
     """
-    df = spark.read.schema(schema).parquet(root)
-    ids = sorted(set(int(h) for h in hour_ids))
-    if not ids:
-        return df.limit(0)
-    return df.filter(hour_id(*HOUR_COLUMNS).isin(ids))
+    hours = [(i // 1_000_000, i // 10_000 % 100, i // 100 % 100, i % 100) for i in hour_ids]
+    return scan_folders(spark, root, [f.path for f in folders_of_hours(spark, root, hours)], schema)
 
 
 def is_missing_path_error(error: AnalysisException) -> bool:
@@ -69,16 +75,23 @@ def is_missing_path_error(error: AnalysisException) -> bool:
 def scan_optional_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a target that may not exist yet.
 
-    A missing location reads as zero rows with ``schema``; so does an empty directory. Any other
-    failure (a corrupt file, an unreadable object, an incompatible schema) raises, so a caller
-    never mistakes an unreadable history for an initial load.
+    A missing location, or a folder without visible files, reads as zero rows with ``schema``.
+    Anything else that is not a table with these columns and types (a corrupt or zero-byte file,
+    an unreadable object, another table) raises, so a caller never mistakes an unreadable history
+    for an initial load, nor appends to a foreign table. Further columns are ignored.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        stored = spark.read.parquet(path).schema
     except AnalysisException as error:
-        if is_missing_path_error(error):
+        if is_missing_path_error(error) or not any(True for _ in visible_entries(spark, path)):
             return spark.createDataFrame([], schema)
         raise
+    types = {field.name: field.dataType for field in stored.fields}
+    wrong = [f.name for f in schema.fields if types.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} is not the expected table: columns {wrong} are missing or have "
+                         f"another type")
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_after_write(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

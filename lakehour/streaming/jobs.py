@@ -7,32 +7,42 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lakehour.functions.paths import hour_id
 from lakehour.operators.ingest import raw_to_silver_rows
-from lakehour.plans.marts import country_gender_counts
+from lakehour.operators.marts import count_by_dimensions
 from lakehour.plans.vault import load_hub, load_satellite
-from lakehour.profile import HOUR_COLUMNS, MESSAGE_KEY, RAW_SCHEMA, SILVER_SCHEMA
-from lakehour.sources.tables import scan_hours, scan_optional_target, sink_overwrite
+from lakehour.profile import HOUR_COLUMNS, MART_SCHEMA, MESSAGE_KEY, RAW_SCHEMA, SILVER_SCHEMA
+from lakehour.sources.tables import (
+    scan_hours,
+    scan_optional_target,
+    sink_overwrite,
+    sink_partition_overwrite,
+)
 
 SILVER_KEY = HOUR_COLUMNS + MESSAGE_KEY
 
 
-def _file_stream(spark: SparkSession, root: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def _file_stream(spark: SparkSession, root: str, schema, max_files: int | None,
+                 **options: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _hours_of(batch: DataFrame) -> list[int]:
+    """The landing hours (``yyyyMMddHH`` ids) a micro-batch touches."""
+    return [r[0] for r in batch.select(hour_id(*HOUR_COLUMNS)).distinct().collect()]
+
+
 def stream_raw_to_silver(spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = 1000,
                          available_now: bool = True) -> StreamingQuery:
@@ -47,10 +57,10 @@ def stream_raw_to_silver(spark: SparkSession, raw_root: str, silver_root: str, c
         batch = batch.persist()
         try:
             rows = raw_to_silver_rows(batch, datetime.now(timezone.utc))
-            ids = [r[0] for r in batch.select(hour_id(*HOUR_COLUMNS)).distinct().collect()]
+            ids = _hours_of(batch)
             if not ids:
                 return
-            existing = scan_hours_or_empty(spark, silver_root, ids)
+            existing = scan_hours(spark, silver_root, ids, SILVER_SCHEMA)
             new = rows.join(existing.select(*SILVER_KEY), SILVER_KEY, "left_anti")
             (new.hint("rebalance", *HOUR_COLUMNS).write.mode("append")
              .partitionBy(*HOUR_COLUMNS).parquet(silver_root))
@@ -61,14 +71,6 @@ def stream_raw_to_silver(spark: SparkSession, raw_root: str, silver_root: str, c
     return _start(stream, handle, checkpoint, available_now)
 
 
-def scan_hours_or_empty(spark: SparkSession, root: str, ids: list[int]) -> DataFrame:
-    """Silver rows of the given hours, or no rows when the table does not exist yet."""
-    table = scan_optional_target(spark, root, SILVER_SCHEMA)
-    if table.isEmpty():
-        return table
-    return scan_hours(spark, root, ids, SILVER_SCHEMA)
-
-
 def stream_load_vault(spark: SparkSession, silver_root: str, hub_path: str, sat_path: str,
                       checkpoint: str, max_files_per_trigger: int | None = 1000,
                       available_now: bool = True) -> StreamingQuery:
@@ -95,12 +97,24 @@ def stream_users_by_country_gender(spark: SparkSession, silver_root: str, mart_p
                                    available_now: bool = True) -> StreamingQuery:
     """Running silver row counts per (country, gender), publishing the whole mart each batch.
 
-    The counts live in the streaming state store under the checkpoint, so a restart neither
-    loses nor double-counts rows.
+    New files only tell which hours changed. Those hours are counted again from silver as it is
+    now, replace their counts in the table ``<mart_path>_by_hour``, and the mart sums that table.
+    Compacting, rebuilding or reloading silver, a restart and a replayed batch therefore neither
+    lose nor double-count rows.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sink_overwrite(batch.select("country", "gender", F.col("users_count")), mart_path)
+    by_hour = f"{mart_path.rstrip('/')}_by_hour"
+    schema = StructType([f for f in SILVER_SCHEMA.fields if f.name in HOUR_COLUMNS]
+                        + MART_SCHEMA.fields)
 
-    stream = _file_stream(spark, silver_root, SILVER_SCHEMA, max_files_per_trigger)
-    return _start(country_gender_counts(stream), publish, checkpoint, available_now,
-                  output_mode="complete")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        stored = scan_hours(spark, silver_root, _hours_of(batch), SILVER_SCHEMA)
+        counts = count_by_dimensions(stored, [*HOUR_COLUMNS, "country", "gender"], "users_count")
+        sink_partition_overwrite(counts.hint("rebalance", *HOUR_COLUMNS), by_hour)
+        total = (scan_optional_target(spark, by_hour, schema).groupBy("country", "gender")
+                 .agg(F.sum("users_count").alias("users_count")))
+        sink_overwrite(total, mart_path)
+
+    # Files that a compaction replaced before they were read are no loss: their hour has new ones.
+    stream = _file_stream(spark, silver_root, SILVER_SCHEMA, max_files_per_trigger,
+                          ignoreMissingFiles="true")
+    return _start(stream.select(*HOUR_COLUMNS), publish, checkpoint, available_now)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,13 +99,80 @@ def test_initial_load_into_missing_targets_keys_in_hub(spark):
     assert sat.join(hub, sat.user_hk.eqNullSafe(hub.user_hk), "left_anti").count() == 0
 
 
-def test_compaction_keeps_rows(spark):
-    layout = land(spark, with_vault=False)
-    silver_plans.backfill_silver(spark, layout, T1)
-    before = rows_of(spark, layout.silver, drop=())
-    silver_plans.backfill_silver(spark, layout, T1)
-    silver_plans.compact_silver(spark, layout.silver)
-    assert rows_of(spark, layout.silver, drop=()) == before
+def files_of(root):
+    """Data files per hour folder."""
+    return Counter(str(f.parent) for f in Path(root).glob("year=*/*/*/*/*.parquet"))
+
+
+def land_padded(spark, files=3) -> str:
+    """Silver rows in several files an hour, in zero-padded folders."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/silver"
+    padded = jobs.silver(spark, data_dir("sf0.001")).withColumns(
+        {c: F.lpad(F.col(c).cast("string"), 2, "0") for c in ["month", "day", "hour"]})
+    for _ in range(files):
+        padded.repartition(1).write.mode("append").partitionBy(*HOUR_COLUMNS).parquet(root)
+    return root
+
+
+def test_compaction_reduces_files_and_keeps_rows_and_folders(spark):
+    root = land_padded(spark)
+    before, rows = files_of(root), rows_of(spark, root, drop=())
+    hours = silver_plans.compact_silver(spark, root)
+    assert set(before.values()) == {3} and len(hours) == len(before)
+    assert files_of(root) == dict.fromkeys(before, 1)
+    assert rows_of(spark, root, drop=()) == rows
+    assert silver_plans.compact_silver(spark, root) == []
+    assert not list(Path(root).glob("_compaction-*"))
+
+
+def test_hours_of_a_stopped_compaction_return(spark, monkeypatch):
+    root = land_padded(spark, files=2)
+    rows = rows_of(spark, root, drop=())
+    write, calls = silver_plans.sink_partition_overwrite, []
+
+    def stop_while_replacing(df, target):
+        calls.append(target)
+        if len(calls) == 1:
+            return write(df, target)
+        # What a stop between removing an hour and putting its new files in place leaves.
+        lost = sorted(Path(root).glob("year=*/*/*/*"))[0]
+        lost.rename(lost.parent / "_lost")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(silver_plans, "sink_partition_overwrite", stop_while_replacing)
+    with pytest.raises(RuntimeError):
+        silver_plans.compact_silver(spark, root)
+    monkeypatch.undo()
+    assert len(rows_of(spark, root, drop=())) < len(rows)
+    assert len(silver_plans.restore_compacted_hours(spark, root)) == 1
+    assert rows_of(spark, root, drop=()) == rows
+    assert silver_plans.restore_compacted_hours(spark, root) == []
+
+
+def test_pending_hours_need_no_scan_whatever_the_file_sizes(spark):
+    layout = LakeLayout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for hour in range(3):
+        folder = Path(layout.raw) / f"year=2026/month=03/day=01/hour=0{hour}"
+        folder.mkdir(parents=True)
+        with open(folder / "part-0.parquet", "wb") as sparse:
+            sparse.truncate(1 << 33)
+    held = Path(layout.silver) / "year=2026/month=3/day=1/hour=1"
+    held.mkdir(parents=True)
+    (held / "part-0.parquet").touch()
+    (Path(layout.silver) / "year=2026/month=3/day=1/hour=2").mkdir()
+    spark.sparkContext.setJobGroup("pending", "pending hours")
+    assert silver_plans.pending_hours(spark, layout) == [(2026, 3, 1, 0), (2026, 3, 1, 2)]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("pending")
+
+
+def test_backfill_reports_only_hours_that_received_rows(spark):
+    layout = LakeLayout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    raw = jobs.raw(spark, data_dir("sf0.001")).drop(*HOUR_COLUMNS)
+    raw.limit(5).write.parquet(f"{layout.raw}/year=2026/month=03/day=01/hour=01")
+    raw.limit(0).write.parquet(f"{layout.raw}/year=2026/month=03/day=01/hour=02")
+    load = silver_plans.backfill_silver(spark, layout, T1)
+    assert load.hours == [(2026, 3, 1, 1)] and load.rows_written > 0
+    assert silver_plans.backfill_silver(spark, layout, T1).hours == []
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark):
@@ -124,13 +193,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert rows_of(spark, layout.silver) == first
 
 
-def test_backfill_scan_is_pruned_and_free_of_python(spark):
-    layout = land(spark)
-    ids = [2026031412]
-    plan = scan_hours(spark, layout.raw, ids, jobs.RAW_SCHEMA)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "PartitionFilters" in plan or "PartitionCount" in plan or "2026031412" in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+def test_hour_scan_reads_only_its_folders(spark):
+    layout = land(spark, with_vault=False)
+    (hour, *_) = silver_plans.pending_hours(spark, LakeLayout(layout.root + "/none",
+                                                              raw_location=layout.raw))
+    y, m, d, h = hour
+    scan = scan_hours(spark, layout.raw, [((y * 100 + m) * 100 + d) * 100 + h], jobs.RAW_SCHEMA)
+    folder = f"year={y}/month={m:02d}/day={d:02d}/hour={h:02d}/"
+    assert scan.inputFiles() and all(folder in f for f in scan.inputFiles())
+    assert scan_hours(spark, layout.raw, [1999010100], jobs.RAW_SCHEMA).count() == 0
 
 
 def test_vault_comparison_matches_sql(spark, duck_for):
@@ -145,15 +216,30 @@ def test_vault_comparison_matches_sql(spark, duck_for):
 
 
 def test_quarantine_of_an_hour_is_replaced_when_reprocessed(spark):
-    layout = land(spark, with_vault=False)
-    load = silver_plans.backfill_silver(spark, layout, T1, with_quarantine=True)
-    quarantined = spark.read.parquet(layout.quarantine)
-    first = quarantined.count()
-    assert first > 0
-    assert quarantined.filter(F.col("reason").isNull()).count() == 0
-    y, m, d, h = load.hours[-1]
-    silver_plans.raw_to_silver(spark, layout, y, m, d, h, T2, with_quarantine=True)
-    assert spark.read.parquet(layout.quarantine).count() == first
+    layout = LakeLayout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Payloads made up for the test; the second one is repaired before the second run.
+    good, bad = '{"login":{"uuid":"u1"}}', '{"login":'
+
+    def land_hour(hour, payloads):
+        rows = [(p, "k", 0, i, T1) for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, "payload string, kafka_key string, kafka_partition int, "
+                                    "kafka_offset bigint, kafka_timestamp timestamp") \
+            .write.mode("overwrite").parquet(f"{layout.raw}/year=2026/month=03/day=01/hour=0{hour}")
+
+    def quarantined():
+        return sorted((r["hour"], r["kafka_offset"], r["reason"])
+                      for r in spark.read.parquet(layout.quarantine).collect())
+
+    land_hour(1, [good, bad])
+    land_hour(2, [bad, bad])
+    silver_plans.backfill_silver(spark, layout, T1, with_quarantine=True)
+    assert quarantined() == [(1, 1, "malformed"), (2, 0, "malformed"), (2, 1, "malformed")]
+    land_hour(1, [good, good])
+    silver_plans.raw_to_silver(spark, layout, 2026, 3, 1, 1, T2, with_quarantine=True)
+    assert quarantined() == [(2, 0, "malformed"), (2, 1, "malformed")]
+    land_hour(2, [good, bad])
+    silver_plans.rebuild_silver(spark, layout, T2, with_quarantine=True)
+    assert quarantined() == [(2, 1, "malformed")]
 
 
 def test_backfill_from_an_inventory_equals_listing(spark):

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakehour.plans.vault import load_hub
 from lakehour.profile import HUB_SCHEMA, RAW_SCHEMA
 from lakehour.sources.listing import list_table_files, storage_listing
 from lakehour.sources.tables import (
@@ -105,3 +106,16 @@ def test_optional_target_incompatible_schema_raises(spark, folder):
     spark.createDataFrame([(1, 2)], "user_hk int, user_bk int").write.parquet(path)
     with pytest.raises(Exception):
         scan_optional_target(spark, path, HUB_SCHEMA).collect()
+
+
+def test_foreign_and_damaged_targets_raise_before_any_write(spark, folder):
+    other = f"{folder}/other"
+    spark.range(3).write.parquet(other)
+    os.makedirs(f"{folder}/damaged")
+    open(f"{folder}/damaged/part-0.parquet", "wb").close()
+    silver = spark.createDataFrame([("u",)], "uuid string")
+    for path in (other, f"{folder}/damaged"):
+        before = sorted(os.listdir(path))
+        with pytest.raises(Exception):
+            load_hub(spark, silver, path)
+        assert sorted(os.listdir(path)) == before
