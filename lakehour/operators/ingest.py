@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lakehour.functions.json import parse_payload
 from lakehour.functions.timestamps import parse_timestamp, timestamp_literal
 from lakehour.profile import (
+    ATTRIBUTES,
     DATE_COLUMNS,
     HOUR_COLUMNS,
     MESSAGE_KEY,
@@ -30,6 +32,18 @@ def resolve_load_time(load_time: datetime | None) -> datetime:
     return load_time if load_time.tzinfo else load_time.replace(tzinfo=timezone.utc)
 
 
+def _lift_leaves(parsed: DataFrame, keep: Sequence[str], leaves: Mapping[str, str] = PAYLOAD_LEAVES,
+                 date_columns: Sequence[str] = DATE_COLUMNS,
+                 text_suffix: str = "_text") -> DataFrame:
+    cols = []
+    for name, path in leaves.items():
+        out = name
+        if name in date_columns:
+            out = name[: -len("_date")] + text_suffix if name.endswith("_date") else name + text_suffix
+        cols.append(F.col(f"_p.{path}").alias(out))
+    return parsed.select(*cols, *keep)
+
+
 def flatten_payload(df: DataFrame, keep: Sequence[str] = KAFKA_COLUMNS,
                     leaves: Mapping[str, str] = PAYLOAD_LEAVES,
                     date_columns: Sequence[str] = DATE_COLUMNS,
@@ -41,13 +55,7 @@ def flatten_payload(df: DataFrame, keep: Sequence[str] = KAFKA_COLUMNS,
     ``registered_text``). Columns in ``keep`` pass through unchanged.
     """
     parsed = df.select(parse_payload(payload, PAYLOAD_SCHEMA).alias("_p"), *keep)
-    cols = []
-    for name, path in leaves.items():
-        out = name
-        if name in date_columns:
-            out = name[: -len("_date")] + text_suffix if name.endswith("_date") else name + text_suffix
-        cols.append(F.col(f"_p.{path}").alias(out))
-    return parsed.select(*cols, *keep)
+    return _lift_leaves(parsed, keep, leaves, date_columns, text_suffix)
 
 
 def parse_dates(df: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS,
@@ -107,3 +115,26 @@ def raw_to_silver_rows(raw: DataFrame, load_time: datetime | None,
         rows = stamp_partition(rows, *hour)
     rows = stamp_audit(rows, load_time)
     return dedup_messages(rows).select(*SILVER_COLUMNS)
+
+
+def recovered_profiles(bad: DataFrame, load_time: datetime | None) -> DataFrame:
+    """Silver rows of quarantined messages whose profile can still be told.
+
+    The profile is the only object of a top-level array or of the array ``results``, else the
+    payload itself. A missing user id is taken from the message key. Messages that still lack an
+    id, or have nothing but an id, give no row.
+    """
+    results = StructField("results", ArrayType(PAYLOAD_SCHEMA))
+    wrapped = StructType(PAYLOAD_SCHEMA.fields + [results])
+    # Payloads set aside as ``not_object`` are valid JSON, so wrapping one cannot complete it.
+    text = F.when(F.col("reason") == "not_object",
+                  F.concat(F.lit('{"results":'), "payload", F.lit("}")))
+    keep = KAFKA_COLUMNS + HOUR_COLUMNS + ["kafka_key"]
+    parsed = bad.select(parse_payload(F.coalesce(text, "payload"), wrapped).alias("_w"), *keep)
+    sole = F.when(F.size("_w.results") == 1, F.get("_w.results", F.lit(0)))
+    whole = F.struct(*[F.col(f"_w.{f.name}").alias(f.name) for f in PAYLOAD_SCHEMA.fields])
+    profiles = parsed.select(F.coalesce(sole, whole).alias("_p"), *keep)
+    rows = parse_dates(_lift_leaves(profiles, keep))
+    rows = rows.withColumn("uuid", F.coalesce("uuid", "kafka_key"))
+    rows = rows.dropna(subset=["uuid"]).dropna(how="all", subset=ATTRIBUTES)
+    return stamp_audit(rows, load_time).select(*SILVER_COLUMNS)

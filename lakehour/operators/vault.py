@@ -126,3 +126,18 @@ def new_satellite_versions(silver: DataFrame, satellite: DataFrame,
     tuples = silver.select(business_key, *attributes).distinct()
     hashed = with_hashes(tuples, business_key, attributes, timestamp_attributes)
     return unseen(hashed, satellite, ["user_hk", "hashdiff"], list(attributes))
+
+
+def repaired_hub(hub: DataFrame) -> DataFrame:
+    """One row per hub key, NULL being one key: the row loaded first."""
+    others = [c for c in hub.columns if c not in ("user_hk", "load_dts")]
+    first = hub.groupBy("user_hk").agg(F.min(F.struct("load_dts", *others)).alias("_r"))
+    return first.select("user_hk", "_r.*").select(*hub.columns)
+
+
+def repaired_satellite(satellite: DataFrame) -> DataFrame:
+    """Every version under the hash of its own attributes, once per key, with its first load time."""
+    hashed = satellite.withColumn("hashdiff", hash_diff(ATTRIBUTES, DATE_COLUMNS))
+    versions = hashed.groupBy("user_hk", "hashdiff").agg(
+        F.min("load_dts").alias("load_dts"), F.min(F.struct(*ATTRIBUTES)).alias("_v"))
+    return versions.select("user_hk", "hashdiff", "load_dts", "_v.*").select(*satellite.columns)

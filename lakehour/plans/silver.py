@@ -10,18 +10,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lakehour.operators.ingest import raw_to_silver_rows, resolve_load_time
 from lakehour.operators.partitions import hour_files
 from lakehour.operators.quality import quarantine
 from lakehour.plans.layout import LakeLayout
+from lakehour.plans.rewrite import STAGING_PREFIX, folder_schema
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from lakehour.sources.folders import (
     Hour,
     HourFolder,
     folders_of_hours,
-    hidden_folders,
     hour_folders,
     remove_own_folder,
     visible_entries,
@@ -189,20 +188,15 @@ def _sized_folders(rows: DataFrame, files: dict[str, int]) -> DataFrame:
             .repartition("_folder", share).drop("_folder", "_files"))
 
 
-# Partition values read as text keep the names of zero-padded folders.
-_FOLDER_SCHEMA = StructType([StructField(f.name, StringType()) if f.name in HOUR_COLUMNS else f
-                             for f in SILVER_SCHEMA.fields])
-
-
 def compact_silver(spark: SparkSession, silver_root: str,
                    target_file_bytes: int = 128 * 1024 * 1024) -> list[Hour]:
     """Rewrite hours of silver held in more files than their size calls for.
 
     An hour needs one file for each ``target_file_bytes`` begun; hours with no more than that are
     left alone. Rows are unchanged, and folders keep their names, zero-padded or not. Rows are
-    staged in a ``_compaction-*`` folder of the table, which scans do not see, before they replace
+    staged in a ``_rewrite-*`` folder of the table, which scans do not see, before they replace
     their hours. The staged rows outlive a run that is stopped, for
-    :func:`restore_compacted_hours`. No other job may write the same hours meanwhile.
+    :func:`lakehour.plans.rewrite.restore_hours`. No other job may write the same hours meanwhile.
     """
     root = silver_root.rstrip("/")
     wanted, hours = {}, set()
@@ -214,34 +208,15 @@ def compact_silver(spark: SparkSession, silver_root: str,
             hours.add(folder.hour)
     if not wanted:
         return []
-    staging = f"{root}/_compaction-{uuid.uuid4().hex}"
-    rows = scan_folders(spark, root, wanted, _FOLDER_SCHEMA)
+    staging = f"{root}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+    rows = scan_folders(spark, root, wanted, folder_schema(SILVER_SCHEMA))
     sink_partition_overwrite(_sized_folders(rows, wanted), staging)
-    staged = scan_folders(spark, staging, wanted, _FOLDER_SCHEMA)
+    staged = scan_folders(spark, staging, wanted, folder_schema(SILVER_SCHEMA))
     sink_partition_overwrite(_sized_folders(staged, wanted), root)
     remove_own_folder(spark, staging)
     return sorted(hours)
 
 
-def restore_compacted_hours(spark: SparkSession, silver_root: str) -> list[Hour]:
-    """Bring back hours that a stopped compaction had removed but not yet replaced.
-
-    Replacing an hour removes its old files first, so a compaction stopped at that moment leaves
-    the hour only in its ``_compaction-*`` folder. Hours that silver holds are not touched. Remove
-    those folders afterwards, or hours deleted later on purpose would return with the next call.
-    """
-    root = silver_root.rstrip("/")
-    restored = []
-    for staging in hidden_folders(spark, root, "_compaction-"):
-        held = {folder.hour for folder in hour_folders(spark, root)}
-        lost = [folder for folder in hour_folders(spark, staging) if folder.hour not in held]
-        if lost:
-            rows = scan_folders(spark, staging, [folder.path for folder in lost], _FOLDER_SCHEMA)
-            sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), root)
-            restored += [folder.hour for folder in lost]
-    return sorted(restored)
-
-
 __all__ = [
     "SilverLoad",
     "backfill_silver",
@@ -250,5 +225,4 @@ __all__ = [
     "pending_hours",
     "raw_to_silver",
     "rebuild_silver",
-    "restore_compacted_hours",
 ]

@@ -40,6 +40,20 @@ HOUR_SCHEMA = StructType([StructField(c, IntegerType()) for c in HOUR_COLUMNS])
 RAW_SCHEMA = StructType(RAW_FILE_SCHEMA.fields + HOUR_SCHEMA.fields)
 
 
+# Messages set aside because their payload yields no user id.
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_key", StringType()),
+        StructField("kafka_timestamp", TimestampType()),
+        StructField("payload", StringType()),
+        StructField("reason", StringType()),
+    ]
+    + HOUR_SCHEMA.fields
+)
+
+
 def _struct(*names: str) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 

@@ -87,6 +87,12 @@ def hidden_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(path) or [])
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when the last write of a whole folder came to its end, which Spark marks by a file."""
+    fs, path = _open(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return fs.exists(path)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that the calling job itself created in this run."""
     fs, path = _open(spark, folder)

@@ -126,8 +126,8 @@ def sink_overwrite(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def sink_append(df: DataFrame, path: str) -> int:
+def sink_append(df: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> int:
     """Append rows without touching existing files; returns the rows appended."""
     observed, obs = _observed(df, "append")
-    observed.write.mode("append").parquet(path)
+    observed.write.mode("append").partitionBy(*partition_columns).parquet(path)
     return int(obs.get["rows"])

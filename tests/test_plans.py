@@ -14,6 +14,7 @@ from lakehour import jobs, reference_sql
 from lakehour.plans import silver as silver_plans
 from lakehour.plans import vault as vault_plans
 from lakehour.plans.layout import LakeLayout
+from lakehour.plans.rewrite import restore_hours
 from lakehour.profile import HOUR_COLUMNS, HUB_SCHEMA, SATELLITE_SCHEMA, SILVER_SCHEMA
 from lakehour.sources.tables import scan_hours, scan_partitioned_table
 from lakehour.streaming import jobs as streams
@@ -122,7 +123,7 @@ def test_compaction_reduces_files_and_keeps_rows_and_folders(spark):
     assert files_of(root) == dict.fromkeys(before, 1)
     assert rows_of(spark, root, drop=()) == rows
     assert silver_plans.compact_silver(spark, root) == []
-    assert not list(Path(root).glob("_compaction-*"))
+    assert not list(Path(root).glob("_rewrite-*"))
 
 
 def test_hours_of_a_stopped_compaction_return(spark, monkeypatch):
@@ -144,9 +145,9 @@ def test_hours_of_a_stopped_compaction_return(spark, monkeypatch):
         silver_plans.compact_silver(spark, root)
     monkeypatch.undo()
     assert len(rows_of(spark, root, drop=())) < len(rows)
-    assert len(silver_plans.restore_compacted_hours(spark, root)) == 1
+    assert len(restore_hours(spark, root)) == 1
     assert rows_of(spark, root, drop=()) == rows
-    assert silver_plans.restore_compacted_hours(spark, root) == []
+    assert restore_hours(spark, root) == []
 
 
 def test_pending_hours_need_no_scan_whatever_the_file_sizes(spark):
