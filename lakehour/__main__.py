@@ -18,13 +18,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from lakehour.plans import corrections
 from lakehour.plans import silver as silver_plans
 from lakehour.plans import vault as vault_plans
 from lakehour.plans.lakehouse import refresh_lakehouse
 from lakehour.plans.layout import LakeLayout
-from lakehour.plans.marts import users_by_country_gender
+from lakehour.plans.marts import name_frequency, users_by_country_gender
 from lakehour.profile import SILVER_SCHEMA
-from lakehour.sources.tables import scan_partitioned_table
+from lakehour.sources.tables import scan_hours, scan_partitioned_table
 
 
 def _load_time(text: str | None) -> datetime | None:
@@ -37,11 +38,18 @@ def _load_time(text: str | None) -> datetime | None:
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="lakehour", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["raw-to-silver", "backfill", "backfill-by-hour",
-                                        "rebuild", "compact", "load-vault", "mart", "refresh"])
+                                        "rebuild", "compact", "load-vault", "mart", "refresh",
+                                        "pending", "names", "load-late", "replay-quarantine",
+                                        "repair-vault", "erase"])
     parser.add_argument("--root", required=True, help="lake root URI")
     parser.add_argument("--load-time", help="ISO-8601 load time; default: now, UTC")
     parser.add_argument("--quarantine", action="store_true",
                         help="also replace the quarantine of the hours processed")
+    parser.add_argument("--country", default="Ukraine", help="country whose names are counted")
+    parser.add_argument("--top", type=int, default=20, help="names to print")
+    parser.add_argument("--uuid", action="append", default=[], help="user to erase; may be repeated")
+    parser.add_argument("--hours", type=int, nargs="+", metavar="yyyyMMddHH",
+                        help="load the vault from these silver hours only")
     for part in ("year", "month", "day", "hour"):
         parser.add_argument(f"--{part}", type=int)
     args = parser.parse_args(argv)
@@ -67,12 +75,30 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "compact":
         report.update(hours=silver_plans.compact_silver(spark, layout.silver))
     elif args.job == "load-vault":
-        silver = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)
+        silver = (scan_hours(spark, layout.silver, args.hours, SILVER_SCHEMA) if args.hours
+                  else scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA))
         loads = vault_plans.load_vault(spark, silver, layout.hub, layout.satellite, lt)
         report.update(targets=[vars(t) for t in loads])
     elif args.job == "mart":
         silver = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)
         report.update(rows=users_by_country_gender(spark, silver, layout.mart).count())
+    elif args.job == "pending":
+        report.update(hours=silver_plans.pending_hours(spark, layout))
+    elif args.job == "names":
+        silver = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)
+        top = name_frequency(silver, args.country).limit(args.top)
+        report.update(names=[tuple(r) for r in top.collect()])
+    elif args.job == "load-late":
+        report.update(rows_written=corrections.load_late_messages(spark, layout, lt))
+    elif args.job == "replay-quarantine":
+        report.update(rows_replaced=corrections.replay_quarantine(spark, layout, lt))
+    elif args.job == "repair-vault":
+        corrections.repair_vault(spark, layout.hub, layout.satellite)
+    elif args.job == "erase":
+        if not any(u.strip() for u in args.uuid):
+            parser.error("erase needs --uuid")
+        erased = corrections.erase_users(spark, layout, args.uuid)
+        report.update(targets=[r.asDict() for r in erased.collect()])
     else:
         report.update(mart_rows=refresh_lakehouse(spark, layout, lt).count())
     print(json.dumps(report, default=str))

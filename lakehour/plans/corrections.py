@@ -130,6 +130,8 @@ def erase_users(spark: SparkSession, layout: LakeLayout, uuids: Iterable[str]) -
     users as well and have to be removed by hand. Returns rows before, erased and after per table.
     """
     ids = sorted({u for u in uuids if u and u.strip()})
+    if not ids:
+        raise ValueError("no user to erase")
     by_hour = {"raw_messages": (layout.raw, RAW_SCHEMA, erasure.mark_messages),
                "quarantine": (layout.quarantine, QUARANTINE_SCHEMA, erasure.mark_messages),
                "silver_users": (layout.silver, SILVER_SCHEMA, erasure.mark_silver)}
