@@ -120,20 +120,22 @@ def trie_pairs(codes: np.ndarray, group: np.ndarray, side: np.ndarray, distance:
     return order[a0], order[b0]
 
 
-def _descend(rows: DataFrame, distance: int) -> DataFrame:
-    """Send each fingerprint of a node pair to the child node pairs of the next ``STEP_BITS`` bits."""
+def _descend(rows: DataFrame, depth: int, distance: int) -> DataFrame:
+    """Send each fingerprint of a node pair to the child node pairs of the ``STEP_BITS`` bits below ``depth``.
+
+    ``errors`` counts the bits in which the nodes of a pair differ; it never exceeds ``distance``.
+    """
     flips = [sum(1 << b for b in c) for n in range(distance + 1) for c in combinations(range(STEP_BITS), n)]
-    child = F.shiftright(F.shiftleft("code", F.col("depth")), 64 - STEP_BITS).bitwiseAND((1 << STEP_BITS) - 1)
-    moved = rows.withColumn("own", child).withColumn("other", F.explode(F.array(*[F.lit(f) for f in flips])))
-    moved = moved.withColumn("other", F.col("own").bitwiseXOR(F.col("other")))
+    child = F.shiftright(F.shiftleft("code", depth), 64 - STEP_BITS).bitwiseAND((1 << STEP_BITS) - 1)
+    moved = rows.withColumn("own", child).withColumn("flip", F.explode(F.array(*[F.lit(f) for f in flips])))
+    moved = moved.withColumn("errors", F.col("errors") + F.bit_count("flip")).where(F.col("errors") <= distance)
+    moved = moved.withColumn("other", F.col("own").bitwiseXOR(F.col("flip")))
     first = F.when(F.col("side") == 0, F.least("own", "other")).when(F.col("side") == 1, F.col("own")).otherwise(F.col("other"))
     second = F.when(F.col("side") == 0, F.greatest("own", "other")).when(F.col("side") == 1, F.col("other")).otherwise(F.col("own"))
     side = F.when((F.col("side") == 0) & (F.col("own") == F.col("other")), 0).when(
         F.col("side") == 0, F.when(F.col("own") < F.col("other"), 1).otherwise(2)
     ).otherwise(F.col("side"))
-    return moved.select(
-        "fp", "code", F.xxhash64("node", first, second).alias("node"), side.alias("side"), (F.col("depth") + STEP_BITS).alias("depth")
-    )
+    return moved.select("fp", "code", F.xxhash64("node", first, second).alias("node"), side.alias("side"), "errors")
 
 
 def near_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -150,17 +152,20 @@ def near_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         turned = F.col("fp") if not first else F.shiftleft("fp", first).bitwiseOR(F.shiftrightunsigned("fp", 64 - first))
         prints = prints.withColumn(f"rotated{k}", turned)
     rows = prints.select("fp", F.explode(F.array(*rotated)).alias("r")).select(
-        "fp", "r.code", "r.node", F.lit(0).alias("side"), F.lit(0).alias("depth")
+        "fp", "r.code", "r.node", F.lit(0).alias("side"), F.lit(0).alias("errors")
     )
     pieces, depth = [], 0
     while True:
         rows = rows.checkpoint()
-        large = rows.groupBy("node").count().where(F.col("count") > SUBTRIE_ROWS).select("node")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("side").alias("low"), F.max("side").alias("high"))
+        large = sizes.where(F.col("n") > SUBTRIE_ROWS)
         if depth >= 40 or large.isEmpty():
             pieces.append(rows)
             break
         pieces.append(rows.join(large, "node", "left_anti"))
-        rows, depth = _descend(rows.join(large, "node", "left_semi"), distance), depth + STEP_BITS
+        # A pair of nodes of which one is empty has nothing to join.
+        split = rows.join(large.where("low = 0 or low < high"), "node", "left_semi")
+        rows, depth = _descend(split, depth, distance), depth + STEP_BITS
     total = None
     for piece in pieces:
         total = piece if total is None else total.unionByName(piece)
