@@ -209,7 +209,15 @@ def near_duplicate_components(documents: DataFrame, width: int = SHINGLE_WORDS,
 
 
 def one_per_component(documents: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents, with all their columns, that name their component; copies of a row are dropped."""
-    components = near_duplicate_components(documents, width, distance)
-    kept = components.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"])
+    """One row, with all its columns, of each component: the smallest doc_id's, or the first if none has one.
+
+    Rows are told apart by a key of their own, so it doesn't matter if ids are missing or repeated.
+    """
+    folder = run_folder(documents.sparkSession, "numbered-documents")
+    # Stored, since the numbers could differ if they were made again.
+    documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    numbered = documents.sparkSession.read.parquet(folder)
+    key = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    components = near_duplicate_components(numbered.select(key.alias("doc_id"), "document.text"), width, distance)
+    kept = components.where("doc_id.row = component_id.row").select("doc_id.row")
+    return numbered.join(kept, "row", "left_semi").select("document.*")
