@@ -10,9 +10,10 @@ A word has the same probability wherever it stands. The corpus' distinct words a
 counted and scored once, in a table that grows with the corpus. Common words reach the documents
 as a table of bounded size; all others are looked up by a join.
 
-The trie leaves out byte sequences rarer than one in ``2**TRIE_BITS`` of the corpus, which bounds
-its size at any amount of text. Null and empty texts hold just the end mark. Repeated rows each
-get their row.
+All contexts of the corpus count, however rare. They stay in a table, dealt out by the last two
+bytes of the context: a context's shorter forms are then in the same part, but for those of less
+than two bytes, which are few enough to go to every part. Null and empty texts hold just the end
+mark. Repeated rows each get their row.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from lakehour.llm.words import Words, blocks
 from lakehour.sources.workspace import run_folder
 
 MAX_ORDER = 6
-TRIE_BITS = 20
+#: Contexts that one task holds as a trie, and distinct words that one task scores, on average.
+PART_CONTEXTS = 500_000
+PART_WORDS = 400_000
 #: Words that are at least one in so many of the corpus are sent to every task; there can't be more of them.
 COMMON_SHARE = 1_000_000
 END = b"\n"
@@ -50,6 +53,16 @@ def _keys(data: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
+def longest_keys(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the tokens with the longest context it has, as numbers, and where each token starts."""
+    data, place, starts = _stream(tokens)
+    keys = np.zeros(len(data), np.int64)
+    for order in range(1, MAX_ORDER + 1):
+        fits = place == order if order < MAX_ORDER else place >= order
+        keys[fits] = _keys(data, order)[fits]
+    return keys[place >= 1], starts - np.arange(len(starts))
+
+
 def context_counts(tokens: list[bytes], counts: np.ndarray, max_order: int = MAX_ORDER) -> tuple[np.ndarray, np.ndarray]:
     """How often each byte follows each context in tokens that occur ``counts`` times."""
     data, place, starts = _stream(tokens)
@@ -89,32 +102,37 @@ class Trie:
         at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
         return table[at] == keys, at
 
-    def log10_probability(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each token."""
-        if not tokens:
-            return np.zeros(0)
-        data, place, starts = _stream(tokens)
-        out = np.zeros(len(data))
-        left = np.flatnonzero(place >= 1)
-        ruled_out = np.full(len(data), -1)
+    def log10_chances(self, keys: np.ndarray) -> np.ndarray:
+        """log10 of the chance of each byte in its context, both given as one number."""
+        longest = (keys >> 56) - 1
+        out = np.zeros(len(keys))
+        left = np.arange(len(keys))
+        ruled_out = np.full(len(keys), -1)
         for order in range(self.max_order, -1, -1):
-            fits = left[place[left] >= order]
-            keys = _keys(data, order)[fits]
-            known, context = self._find(self.contexts, (keys >> 8) & ((1 << 48) - 1) | (np.int64(order + 1) << 56))
-            fits, keys, context = fits[known], keys[known], context[known]
+            fits = left[longest[left] >= order]
+            short = keys[fits] & ((np.int64(1) << (8 * order + 8)) - 1) | (np.int64(order + 1) << 56)
+            known, context = self._find(self.contexts, (short >> 8) & ((1 << 48) - 1) | (np.int64(order + 1) << 56))
+            fits, short, context = fits[known], short[known], context[known]
             longer = ruled_out[fits]
             total = self.totals[context] - np.where(longer >= 0, self.excluded[longer], 0)
             distinct = self.distinct[context] - np.where(longer >= 0, self.distinct[longer], 0)
-            hit, at = self._find(self.keys, keys)
+            hit, at = self._find(self.keys, short)
             chance = np.where(hit, 2 * self.counts[at] - 1, distinct) / np.maximum(2 * total, 1)
             out[fits] += np.log10(np.where(chance > 0, chance, 1))
             ruled_out[fits] = context
-            done = np.zeros(len(data), bool)
+            done = np.zeros(len(keys), bool)
             done[fits[hit]] = True
             left = left[~done[left]]
         known_bytes = self.distinct[0] if len(self.distinct) else 0
         out[left] -= np.log10(257 - known_bytes)
-        return np.add.reduceat(out, starts)
+        return out
+
+    def log10_probability(self, tokens: list[bytes]) -> np.ndarray:
+        """log10 of the probability of each token."""
+        if not tokens:
+            return np.zeros(0)
+        keys, starts = longest_keys(tokens)
+        return np.add.reduceat(self.log10_chances(keys), starts)
 
 
 def _signed_hashes(words: Words) -> np.ndarray:
@@ -150,6 +168,46 @@ def _count_contexts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
 
+def _word_chances(words: DataFrame, contexts: DataFrame, n_words: int) -> DataFrame:
+    """(hash, n, log_chance) of each distinct word, by all of ``contexts`` (key, n)."""
+    spark = words.sparkSession
+    folder = run_folder(spark, "word-chances")
+    words = words.withColumn("part", F.pmod("hash", F.lit(n_words // PART_WORDS + 1)))
+
+    def needed(table: pa.Table) -> pa.Table:
+        keys = np.unique(longest_keys(table["word"].to_pylist())[0])
+        return pa.table({"part": pa.repeat(table["part"][0], len(keys)), "key": keys})
+
+    words.groupBy("part").applyInArrow(needed, "part long, key long").write.parquet(f"{folder}/needed")
+    wanted = spark.read.parquet(f"{folder}/needed")
+
+    # Numbers of contexts of two bytes and more start here.
+    longer = 3 << 56
+    short = contexts.where(F.col("key") < longer).toArrow()
+    short_keys, short_counts = short["key"].to_numpy(), short["n"].to_numpy()
+
+    def chances(table: pa.Table) -> pa.Table:
+        keys, n = table["key"].to_numpy(), table["n"].to_numpy()
+        seen = n > 0
+        trie = Trie(np.concatenate([short_keys, keys[seen]]), np.concatenate([short_counts, n[seen]]))
+        return pa.table({"key": keys[~seen], "chance": trie.log10_chances(keys[~seen])})
+
+    rows = contexts.where(F.col("key") >= longer).select("key", "n").union(wanted.select("key", F.lit(0).cast("long")).distinct())
+    ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    dealt = rows.groupBy(F.pmod(F.xxhash64(ending), F.lit(contexts.count() // PART_CONTEXTS + 1)).alias("ending"))
+    known = wanted.join(dealt.applyInArrow(chances, "key long, chance double"), "key")
+
+    def total(table: pa.Table, found: pa.Table) -> pa.Table:
+        keys, starts = longest_keys(table["word"].to_pylist())
+        found = found.sort_by("key")
+        at = np.searchsorted(found["key"].to_numpy(), keys)
+        sums = np.add.reduceat(found["chance"].to_numpy()[at], starts)
+        return pa.table({"hash": table["hash"], "n": table["n"], "log_chance": sums})
+
+    both = words.groupBy("part").cogroup(known.groupBy("part"))
+    return both.applyInArrow(total, "hash long, n long, log_chance double")
+
+
 def _score_documents(common: tuple[np.ndarray, ...]):
     """Sums over the common words of each row, and the hashes of its other words."""
     table, log_count, known, log_chance = common
@@ -197,15 +255,13 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     counted = rows.select("text", "train").mapInArrow(_count_words, "word binary, hash long, n long")
     counted.groupBy("word", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    size = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.sum(F.col("n") * (F.length("word") + 1))).first()
-    tokens, vocabulary, n_bytes = (int(x or 0) for x in size)
+    size = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count("*")).first()
+    tokens, vocabulary, n_words = (int(x or 0) for x in size)
 
     contexts = words.select("word", "n").mapInArrow(_count_contexts, "key long, n long")
-    contexts = contexts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= n_bytes / 2**TRIE_BITS)
-    found = contexts.toArrow()
-    trie = Trie(found["key"].to_numpy(), found["n"].to_numpy())
-    chance = F.arrow_udf(lambda w: pa.array(trie.log10_probability(w.to_pylist())), "double")
-    words.select("hash", "n", chance("word").alias("log_chance")).write.parquet(f"{folder}/scored")
+    contexts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    _word_chances(words, contexts, n_words).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
     top = scored.where((F.col("n") > 0) & (F.col("n") >= tokens / COMMON_SHARE)).toArrow().sort_by("hash")
