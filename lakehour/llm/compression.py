@@ -3,7 +3,8 @@
 Boilerplate and looping text compresses far below ordinary prose, keys and binary dumps far
 above. A text is kept when the zstandard ratio (compressed bytes / bytes) of the whole text and
 of each of its fixed chunks lies inside a band; the band of the whole text depends on its
-length, since short texts compress less.
+length, since short texts compress less. The last chunk ends with the text, so that no part of a
+text is left out; texts shorter than a chunk are judged as a whole only.
 
 Null and empty texts have no words and fail the basic rule. Repeated rows each get their row.
 """
@@ -87,8 +88,8 @@ def _measure(words: Words, texts: pa.Array) -> pa.StructArray:
             whole = len(squeeze(text)) / len(text)
             chunks = [
                 len(squeeze(text[at : at + CHUNK_BYTES])) / CHUNK_BYTES
-                for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-            ] if len(text) >= 2 * CHUNK_BYTES else [0.5]
+                for at in {*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES), len(text) - CHUNK_BYTES}
+            ] if len(text) >= CHUNK_BYTES else [0.5]
             ratios[t] = whole, min(chunks), max(chunks)
     columns = [
         words.counts,
