@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehour.llm import (
+    alignment,
     compression,
     decontaminate,
+    exact_copies,
     language_model,
     licenses,
     mixing,
@@ -101,3 +103,13 @@ def secret_strings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return decontaminate.contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document."""
+    return alignment.aligned_documents(table(spark, folder, "documents"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all with its text."""
+    return exact_copies.copy_groups(table(spark, folder, "documents"))
