@@ -81,7 +81,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document, by a model of all but the held-out seventh."""
-    return language_model.score_texts(table(spark, folder, "documents"), remainder(7) != 2)
+    held_out = F.coalesce(remainder(7) == 2, F.lit(False))
+    return language_model.score_texts(table(spark, folder, "documents"), ~held_out)
 
 
 def secret_strings(spark: SparkSession, folder: str) -> DataFrame:
