@@ -42,7 +42,7 @@ from lakehour.sources.workspace import run_folder
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 #: Bytes of text that share one numbering of linked pairs, and bytes whose groups are printed at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 STEP_BYTES = 1 << 20
 #: How byte-level BPE cuts a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
