@@ -18,6 +18,7 @@ from lakehour.plans.layout import LakeLayout
 from lakehour.plans.rewrite import STAGING_PREFIX, folder_schema
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from lakehour.sources.folders import (
+    all_hour_folders,
     Hour,
     HourFolder,
     folders_of_hours,
@@ -130,7 +131,7 @@ def _load_hours(spark: SparkSession, layout: LakeLayout, pending: list[HourFolde
         _write_quarantine(raw, layout.quarantine, hours)
     written = _write_silver(raw_to_silver_rows(raw, load_time), layout.silver)
     # Hours whose raw files hold no rows stay absent from silver.
-    loaded = {folder.hour for folder in folders_of_hours(spark, layout.silver, hours)}
+    loaded = hours & {folder.hour for folder in all_hour_folders(spark, layout.silver)}
     return SilverLoad(sorted(loaded), written, load_time)
 
 

@@ -59,7 +59,7 @@ def _matching(spark: SparkSession, root: str, pattern: str) -> list[HourFolder]:
 
 def hour_folders(spark: SparkSession, root: str) -> list[HourFolder]:
     """Folders of a table that hold a visible file, by hour; ``month=03`` and ``month=3`` both."""
-    folders = _matching(spark, root, "year=*/month=*/day=*/hour=*")
+    folders = all_hour_folders(spark, root)
 
     def holds_file(folder: HourFolder) -> bool:
         return any(True for _ in visible_entries(spark, f"{root.rstrip('/')}/{folder.path}"))
@@ -69,6 +69,11 @@ def hour_folders(spark: SparkSession, root: str) -> list[HourFolder]:
     return sorted(folder for folder, keep in zip(folders, held) if keep)
 
 
+def all_hour_folders(spark: SparkSession, root: str) -> list[HourFolder]:
+    """Every folder of a landing hour, with or without files."""
+    return sorted(_matching(spark, root, "year=*/month=*/day=*/hour=*"))
+
+
 def folders_of_hours(spark: SparkSession, root: str, hours: Iterable[Hour]) -> list[HourFolder]:
     """The existing folders of the given hours, without listing any other hour."""
     def of_hour(hour: Hour) -> list[HourFolder]:

@@ -254,3 +254,29 @@ def test_backfill_from_an_inventory_equals_listing(spark):
     second = silver_plans.backfill_silver(spark, b, T1, listing=listing)
     assert first.hours == second.hours and first.rows_written == second.rows_written
     assert rows_of(spark, a.silver) == rows_of(spark, b.silver)
+
+
+def test_hours_in_padded_folders_are_replaced(spark):
+    """A silver table that another tool wrote with month=03 keeps its rows when hours are redone."""
+    layout = land(spark, with_silver=False, with_vault=False)
+    silver_plans.backfill_silver(spark, layout, T1)
+    before, padded = rows_of(spark, layout.silver), LakeLayout(f"{layout.root}/padded", raw_location=layout.raw)
+    texts = {c: F.lpad(F.col(c).cast("string"), 2, "0") for c in ["month", "day", "hour"]}
+    stored = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA)
+    stored.withColumns(texts).write.partitionBy(*HOUR_COLUMNS).parquet(padded.silver)
+    folders = sorted(str(p) for p in Path(padded.silver).glob("*/*/*/*"))
+
+    hour = jobs.raw(spark, data_dir("sf0.001")).agg(F.max(F.struct(*HOUR_COLUMNS))).first()[0]
+    silver_plans.raw_to_silver(spark, padded, *hour, T2)
+    assert rows_of(spark, padded.silver) == before
+    silver_plans.rebuild_silver(spark, padded, T2)
+    assert rows_of(spark, padded.silver) == before
+    assert sorted(str(p) for p in Path(padded.silver).glob("*/*/*/*")) == folders
+
+    # An hour that an earlier load had doubled beside its padded folder is whole again.
+    one = scan_partitioned_table(spark, layout.silver, SILVER_SCHEMA).where(
+        F.struct(*HOUR_COLUMNS) == F.struct(*map(F.lit, hour)))
+    one.write.mode("append").partitionBy(*HOUR_COLUMNS).parquet(padded.silver)
+    assert len(rows_of(spark, padded.silver)) > len(before)
+    silver_plans.raw_to_silver(spark, padded, *hour, T2)
+    assert rows_of(spark, padded.silver) == before
