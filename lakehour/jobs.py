@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 
 from lakehour.functions.hashing import hash_diff, hash_key
 from lakehour.functions.timestamps import parse_timestamp
-from lakehour.operators import approx, enrich, history, marts, partitions, quality, vault
+from lakehour.operators import (
+    approx,
+    breaks,
+    dependencies,
+    enrich,
+    history,
+    marts,
+    partitions,
+    quality,
+    vault,
+)
 from lakehour.operators.ingest import dedup_messages, flatten_payload, resolve_load_time, stamp_audit
+from lakehour.operators.spelling import similar_values
 from lakehour.plans import marts as mart_plans
 from lakehour.plans.vault import new_hub_rows, new_satellite_rows
+from lakehour.plans.vault import rebuild_vault as rebuild
 from lakehour.profile import (
     ATTRIBUTES,
     DATE_COLUMNS,
@@ -340,6 +352,38 @@ def count_new_rows(spark: SparkSession, tables_root: str) -> DataFrame:
                                  "target string, new_rows bigint")
 
 
+def profile_as_of(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every silver message with the profile the vault held for its user at that time."""
+    return history.profile_as_of(silver(spark, tables_root), satellite(spark, tables_root))
+
+
+def user_retention(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Users of each first day who come back, by days later."""
+    return history.user_retention(silver(spark, tables_root))
+
+
+def volume_breaks(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Runs of landing hours between shifts in message volume."""
+    return breaks.volume_breaks(raw(spark, tables_root))
+
+
+def misspelt_values(spark: SparkSession, tables_root: str) -> DataFrame:
+    """City and name spellings within two edits of each other."""
+    return similar_values(silver(spark, tables_root), ["first_name", "last_name", "city"])
+
+
+def attribute_rules(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Profile attributes that determine others, at most five percent of the rows aside."""
+    return dependencies.attribute_rules(silver(spark, tables_root), ATTRIBUTES)
+
+
+def rebuild_vault(spark: SparkSession, tables_root: str) -> DataFrame:
+    """A satellite rebuilt from silver, with its hub, under the checkpoint directory."""
+    folder = run_folder(spark, "rebuilt-vault")
+    rebuild(silver(spark, tables_root), f"{folder}/hub_user", f"{folder}/sat_user_profile")
+    return tables.scan_after_write(spark, f"{folder}/sat_user_profile", SATELLITE_SCHEMA)
+
+
 def satellite_version_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     return quality.satellite_version_counts(satellite(spark, tables_root))
 

@@ -1,4 +1,4 @@
-"""Per-user profile state derived from silver: the latest profile and its version history."""
+"""Per-user state over time: latest profile, version history, profiles as of a message, retention."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakehour.profile import ATTRIBUTES, MESSAGE_KEY
+from lakehour.functions.hashing import hash_key
+from lakehour.profile import ATTRIBUTES, HOUR_COLUMNS, MESSAGE_KEY
 from lakehour.sources.workspace import checkpoint_root
 
 _ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
@@ -126,3 +127,45 @@ def user_profile_history(silver: DataFrame, attributes: Sequence[str] = ATTRIBUT
         F.col("kafka_timestamp").alias("valid_from"),
         F.when(nxt["uuid"] == F.col("uuid"), nxt["kafka_timestamp"]).alias("valid_to"),
     )
+
+
+def profile_as_of(silver: DataFrame, satellite: DataFrame,
+                  attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Each silver row with the satellite version its user had when the message was produced.
+
+    That is the version with the latest ``load_dts`` up to ``kafka_timestamp``; of several stored by
+    one load, the one with the smallest hashdiff. Rows without a uuid, or whose user the vault did not
+    hold yet, keep NULLs.
+
+    A user has at most one such version per load, so versions travel as one short sorted array per
+    user, and messages are neither sorted by time nor grouped; the join of a user with a large share
+    of all messages can be split.
+    """
+    versions = (
+        satellite.where("user_hk is not null").groupBy("user_hk", "load_dts")
+        .agg(F.min(F.struct("hashdiff", *attributes)).alias("_v"))
+        .groupBy("user_hk").agg(F.sort_array(F.collect_list(F.struct("load_dts", "_v"))).alias("_versions"))
+    )
+    rows = silver.select(*HOUR_COLUMNS, *MESSAGE_KEY, "uuid", "kafka_timestamp", hash_key("uuid").alias("user_hk"))
+    joined = rows.join(versions, "user_hk", "left")
+    earlier = F.filter("_versions", lambda v: v["load_dts"] <= F.col("kafka_timestamp"))
+    return joined.withColumn("_last", F.try_element_at(earlier, F.lit(-1))).select(
+        *HOUR_COLUMNS, *MESSAGE_KEY, "uuid", "kafka_timestamp", "_last.load_dts", "_last._v.hashdiff",
+        *[F.col(f"_last._v.{a}").alias(a) for a in attributes])
+
+
+def user_retention(silver: DataFrame) -> DataFrame:
+    """How many users first seen on a day have a message a number of days later, in UTC days.
+
+    Rows are reduced to distinct days per user first, so a busy user costs no more than others.
+    """
+    # Microseconds since 1970 give the UTC day whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("kafka_timestamp") / 86_400_000_000).cast("int"))
+    days = silver.where("uuid is not null").select("uuid", day.alias("day")).distinct()
+    users = days.groupBy("uuid").agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    visits = users.select("cohort_day", F.explode("days").alias("day"))
+    later = F.date_diff("day", "cohort_day").alias("days_later")
+    counts = visits.groupBy("cohort_day", later).agg(F.count(F.lit(1)).alias("users"))
+    sizes = counts.where("days_later = 0").select("cohort_day", F.col("users").alias("cohort_users"))
+    return counts.join(sizes, "cohort_day").select(
+        "cohort_day", "days_later", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("share"))

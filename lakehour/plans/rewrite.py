@@ -69,13 +69,22 @@ def restore_hours(spark: SparkSession, root: str, schema: StructType = SILVER_SC
     return sorted(restored)
 
 
+def replace_tables(tables: dict[str, DataFrame]) -> None:
+    """Replace unpartitioned tables, by path, once the new rows of all are complete."""
+    staged = {}
+    for path, rows in tables.items():
+        path = path.rstrip("/")
+        staged[path] = f"{path}{STAGING_PREFIX}{uuid.uuid4().hex}"
+        sink_overwrite(rows, staged[path])
+    for (path, staging), rows in zip(staged.items(), tables.values()):
+        spark = rows.sparkSession
+        sink_overwrite(spark.read.schema(rows.schema).parquet(staging), path)
+        remove_own_folder(spark, staging)
+
+
 def replace_table(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned table by ``rows``, which may be read from it."""
-    spark, path = rows.sparkSession, path.rstrip("/")
-    staging = f"{path}{STAGING_PREFIX}{uuid.uuid4().hex}"
-    sink_overwrite(rows, staging)
-    sink_overwrite(spark.read.schema(rows.schema).parquet(staging), path)
-    remove_own_folder(spark, staging)
+    replace_tables({path: rows})
 
 
 def restore_table(spark: SparkSession, path: str, schema: StructType) -> bool:

@@ -8,14 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehour.functions.hashing import hash_key
 from lakehour.functions.timestamps import timestamp_literal
 from lakehour.operators.ingest import resolve_load_time, stamp_audit
 from lakehour.operators.vault import (
     conform_schema,
     new_hub_keys,
     new_satellite_versions,
+    with_hashes,
 )
-from lakehour.profile import HUB_SCHEMA, RECORD_SOURCE, SATELLITE_SCHEMA
+from lakehour.plans.rewrite import replace_tables
+from lakehour.profile import ATTRIBUTES, HUB_SCHEMA, RECORD_SOURCE, SATELLITE_SCHEMA
 from lakehour.sources.tables import scan_after_write, scan_optional_target, sink_append
 
 
@@ -91,6 +94,23 @@ def load_vault(spark: SparkSession, silver: DataFrame, hub_path: str, sat_path:
     return [hub, sat]
 
 
+def rebuild_vault(silver: DataFrame, hub_path: str, sat_path: str) -> None:
+    """Replace hub and satellite by what silver holds, dated by when silver first held it.
+
+    Keys and versions get the earliest ``ingest_dts`` of their rows as load time, so a later vault
+    load over the same silver adds nothing. Both tables are built completely beside the old ones
+    before either is replaced; :func:`lakehour.plans.rewrite.restore_table` finishes a stopped run.
+    """
+    hub = silver.groupBy(F.col("uuid").alias("user_bk")).agg(F.min("ingest_dts").alias("load_dts"))
+    hub = hub.withColumns({"user_hk": hash_key("user_bk"), "record_source": F.lit(RECORD_SOURCE)})
+    versions = silver.groupBy("uuid", *ATTRIBUTES).agg(F.min("ingest_dts").alias("load_dts"))
+    versions = with_hashes(versions).groupBy("user_hk", "hashdiff").agg(
+        F.min("load_dts").alias("load_dts"), F.min(F.struct(*ATTRIBUTES)).alias("_v"))
+    satellite = versions.select("user_hk", "load_dts", "hashdiff", "_v.*")
+    replace_tables({hub_path: conform_schema(hub, HUB_SCHEMA),
+                    sat_path: conform_schema(satellite, SATELLITE_SCHEMA)})
+
+
 def loads_frame(spark: SparkSession, loads: list[TargetLoad],
                 columns: tuple[str, ...] = ("rows_before", "rows_added", "rows_after")) -> DataFrame:
     """Load reports as a small DataFrame, one row per target."""

@@ -424,6 +424,30 @@ FROM (SELECT load_dts, 1 AS h, 0 AS s, CAST(user_hk IS NULL AS INTEGER) AS hn, 0
 GROUP BY load_dts"""
 
 # Query name -> SQL, for the jobs in lakehour.jobs that these state.
+PROFILE_AS_OF = f"""
+SELECT s.year, s.month, s.day, s.hour, s.kafka_partition, s.kafka_offset, s.uuid, s.kafka_timestamp,
+  v.load_dts, v.hashdiff, {", ".join(f"v.{name}" for name in ATTRS.split(", "))}
+FROM silver_users s ASOF LEFT JOIN (
+  SELECT * FROM sat_user_profile WHERE user_hk IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_hk, load_dts ORDER BY hashdiff) = 1) v
+ON sha256(s.uuid) = v.user_hk AND s.kafka_timestamp >= v.load_dts"""
+
+USER_RETENTION = """
+WITH days AS (SELECT DISTINCT uuid, CAST(timezone('UTC', kafka_timestamp) AS DATE) AS day
+              FROM silver_users WHERE uuid IS NOT NULL),
+     firsts AS (SELECT uuid, min(day) AS cohort_day FROM days GROUP BY uuid),
+     sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS days_later, count(*) AS users, cohort_users,
+  count(*) / cohort_users AS share
+FROM days JOIN firsts USING (uuid) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, days_later, cohort_users"""
+
+REBUILD_VAULT = f"""
+SELECT user_hk, min(ingest_dts) AS load_dts, hashdiff, {", ".join(
+    f"min(row({ATTRS}))[{i}] AS {name}" for i, name in enumerate(ATTRS.split(", "), 1))}
+FROM (SELECT *, sha256(uuid) AS user_hk, {HASHDIFF} AS hashdiff FROM silver_users)
+GROUP BY user_hk, hashdiff"""
+
 QUERIES = {
     "users_by_country_gender": USERS_BY_COUNTRY_GENDER,
     "name_frequency": NAME_FREQUENCY,
@@ -474,4 +498,7 @@ QUERIES = {
     "hub_key_check": HUB_KEY_CHECK,
     "silver_hour_reconcile": SILVER_HOUR_RECONCILE,
     "vault_load_history": VAULT_LOAD_HISTORY,
+    "profile_as_of": PROFILE_AS_OF,
+    "user_retention": USER_RETENTION,
+    "rebuild_vault": REBUILD_VAULT,
 }

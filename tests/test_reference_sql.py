@@ -58,6 +58,9 @@ JOBS = {
     "hub_key_check": jobs.hub_key_check,
     "silver_hour_reconcile": jobs.silver_hour_reconcile,
     "vault_load_history": jobs.vault_load_history,
+    "profile_as_of": jobs.profile_as_of,
+    "user_retention": jobs.user_retention,
+    "rebuild_vault": jobs.rebuild_vault,
 }
 
 ORDERED = {"name_frequency", "preview_rows"}
