@@ -27,6 +27,7 @@ from lakehour.operators import (
     vault,
 )
 from lakehour.operators.ingest import dedup_messages, flatten_payload, resolve_load_time, stamp_audit
+from lakehour.operators.release import anonymous_groups
 from lakehour.operators.spelling import similar_values
 from lakehour.plans import marts as mart_plans
 from lakehour.plans.vault import new_hub_rows, new_satellite_rows
@@ -377,6 +378,13 @@ def attribute_rules(spark: SparkSession, tables_root: str) -> DataFrame:
     return dependencies.attribute_rules(silver(spark, tables_root), ATTRIBUTES)
 
 
+def release_profiles(spark: SparkSession, tables_root: str, k: int = 10) -> DataFrame:
+    """Who the users are, in groups of at least ``k``."""
+    users = history.current_user_profile(silver(spark, tables_root))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("dob_date") / 86_400_000_000).cast("int"))
+    return anonymous_groups(users.withColumn("birth_year", F.year(day)), ["gender", "country", "city", "birth_year"], k)
+
+
 def rebuild_vault(spark: SparkSession, tables_root: str) -> DataFrame:
     """A satellite rebuilt from silver, with its hub, under the checkpoint directory."""
     folder = run_folder(spark, "rebuilt-vault")
