@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from lakehour.llm.words import Words, mix, per_block
 
-#: Texts below this many bytes, lowest and highest ratio allowed.
+#: Texts below this many bytes, lowest and highest ratio allowed. Long English prose, legal texts
+#: included, lies between 0.33 and 0.42, text that loops every few hundred words below 0.1.
 BANDS = (
     (128, 0.30, 2.00),
     (256, 0.40, 1.10),
     (1024, 0.46, 0.90),
-    (4096, 0.43, 0.75),
-    (16384, 0.40, 0.70),
-    (2**62, 0.37, 0.65),
+    (4096, 0.38, 0.75),
+    (16384, 0.30, 0.70),
+    (2**62, 0.27, 0.65),
 )
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.30, 0.80)
