@@ -30,6 +30,8 @@ HEX = r"[0-9a-f]{32,}"
 # Holds every access key id and hexadecimal string.
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 MIN_ASSIGNED = 8
+#: Numbers that are summed up in one array at a time.
+SUM_BLOCK = 100
 KINDS = ("assign", "access", "hex", "random")
 #: Log-likelihood ratio (natural) from which a run counts as random.
 MIN_RATIO = 12.0
@@ -43,25 +45,49 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _running_sums(values: Column) -> Column:
+    """For each number of an array, the sum up to and including it.
+
+    Sums are appended within blocks and then shifted by the blocks before, as one long array would be
+    copied at every step.
+    """
+    none = F.expr("cast(array() as array<int>)")
+    last = lambda sums: F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0))
+
+    def within(part: Column) -> Column:
+        return F.aggregate(part, none, lambda sums, value: F.array_append(sums, last(sums) + value))
+
+    def joined(parts: Column) -> Column:
+        shifts = within(F.transform(parts, last))
+        shifted = lambda shifts: F.transform(
+            parts, lambda part, i: F.transform(part, lambda value: value + F.coalesce(F.get(shifts, i - 1), F.lit(0)))
+        )
+        return F.flatten(_with(shifts, shifted))
+
+    def summed(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(SUM_BLOCK))
+        blocks = F.transform(starts, lambda start: within(F.slice(values, start, F.lit(SUM_BLOCK))))
+        return F.when(F.size(values) > SUM_BLOCK, _with(blocks, joined)).otherwise(within(values))
+
+    return _with(values, summed)
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Spans of the pattern's leftmost non-overlapping matches, found between the pieces they split ``text`` into."""
     none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(so_far["out"], span).alias("out"))
+    def spans(found: Column, pieces: Column) -> Column:
+        sizes = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda match, piece: F.length(match) + F.length(piece))
+        span = lambda match, end: F.struct(
+            (end - F.length(match)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match.alias("value")
+        )
+        return F.zip_with(found, _running_sums(sizes), span)
 
-    def spans(pieces: Column) -> Column:
+    def split(pieces: Column) -> Column:
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        pairs = F.zip_with(
-            found, F.slice(pieces, 1, F.size(pieces) - 1), lambda m, p: F.struct(m.alias("match"), p.alias("piece"))
-        )
-        all_spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda so_far: so_far["out"])
-        return F.when(F.size(pieces) > 1, all_spans).otherwise(none)
+        return F.when(F.size(pieces) > 1, _with(found, lambda found: spans(found, pieces))).otherwise(none)
 
-    return _with(F.split(text, pattern, -1), spans)
+    return _with(F.split(text, pattern, -1), split)
 
 
 def _fixed_formats(text: Column, runs: Column) -> Column:
@@ -121,19 +147,38 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
     def ratio(value: Column) -> Column:
-        code = lambda i: F.ascii(F.substring(value, i, F.lit(1)))
-        pairs = F.sequence(F.lit(1), F.length(value) - 1)
-        return F.aggregate(pairs, F.lit(0.0), lambda total, i: total + F.get(table, 128 * code(i) + code(i + 1)))
+        def total(codes: Column) -> Column:
+            pairs = F.sequence(F.lit(0), F.size(codes) - 2)
+            pair = lambda i: F.get(table, 128 * F.get(codes, i) + F.get(codes, i + 1))
+            return F.aggregate(pairs, F.lit(0.0), lambda total, i: total + pair(i))
+
+        return _with(F.transform(F.split(value, ""), F.ascii), total)
 
-    def random(runs: Column, fixed: Column) -> Column:
-        def is_secret(run: Column) -> Column:
-            apart = ~F.exists(fixed, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
-            return apart & run["value"].rlike("[A-Za-z]") & (ratio(run["value"]) >= MIN_RATIO)
+    def random(runs: Column, assigned: Column) -> Column:
+        """Random runs that hold no string in a fixed format and meet no assignment."""
 
-        return F.filter(runs, is_secret)
+        def is_secret(run: Column, before: Column) -> Column:
+            previous, following = F.get(assigned, before - 1), F.get(assigned, before)
+            apart = (F.coalesce(previous["end"], F.lit(0)) <= run["start"]) & (
+                F.coalesce(following["start"], run["end"]) >= run["end"]
+            )
+            plain = run["value"].rlike("[A-Za-z]") & ~run["value"].rlike(f"{ACCESS}|{HEX}")
+            return apart & plain & (ratio(run["value"]) >= MIN_RATIO)
+
+        def judged(both: Column) -> Column:
+            # Assignments are in order and apart, so only the last one before a run and the next one can meet it.
+            before = _running_sums(F.transform(both, lambda s: (s["kind"] == 0).cast("int")))
+            rows = F.zip_with(both, before, lambda s, n: F.struct(s.alias("span"), n.alias("before")))
+            secret = lambda row: (row["span"]["kind"] == 3) & is_secret(row["span"], row["before"])
+            return F.transform(F.filter(rows, secret), lambda row: row["span"])
+
+        return _with(F.array_sort(F.concat(assigned, runs)), judged)
 
     def spans(runs: Column) -> Column:
-        both = lambda fixed: F.when(F.size(runs) > 0, F.array_sort(F.concat(fixed, random(runs, fixed)))).otherwise(fixed)
+        def both(fixed: Column) -> Column:
+            found = _with(F.filter(fixed, lambda s: s["kind"] == 0), lambda assigned: random(runs, assigned))
+            return F.when(F.size(runs) > 0, F.array_sort(F.concat(fixed, found))).otherwise(fixed)
+
         return _with(_fixed_formats(text, runs), both)
 
     return _with(_matches(text, RUN, 3), spans)
