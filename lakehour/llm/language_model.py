@@ -1,19 +1,20 @@
-"""Score texts by prediction by partial matching over the bytes of their words.
+"""Score texts by prediction by partial matching over their bytes.
 
-The model is a trie of byte contexts inside words (the space before a word is the first byte of
-its context). A byte is predicted from the longest context that was seen; if that context never
-saw the byte, the model escapes to the next shorter one, leaving out all bytes the longer one
-has already ruled out. The probability of a text is that of its lower-cased (A-Z) words and of an
-end mark, so white space has no influence.
+A text is read as its lower-cased (A-Z) words with one space between them and an end mark, so the
+kind and amount of white space has no influence. The model is a trie of byte contexts of that
+running text. A byte is predicted from the longest context that was seen; if that context never saw
+the byte, the model escapes to the next shorter one, leaving out all bytes the longer one has
+already ruled out. Contexts have up to six bytes and reach back to the last two letters of the
+word before.
 
-A word has the same probability wherever it stands. The corpus' distinct words are therefore
-counted and scored once, in a table that grows with the corpus. Common words reach the documents
-as a table of bounded size; all others are looked up by a join.
+A word's probability thus depends on the word and on those two letters alone. Every distinct pair
+of them is therefore counted and scored once, in a table that grows with the corpus. Common pairs
+reach the documents as a table of bounded size; all others are looked up by a join.
 
-All contexts of the corpus count, however rare. They stay in a table, dealt out by the last two
+All contexts of the corpus count, however rare. They stay in a table, dealt out by the last three
 bytes of the context: a context's shorter forms are then in the same part, but for those of less
-than two bytes, which are few enough to go to every part. Null and empty texts hold just the end
-mark. Repeated rows each get their row.
+than three bytes, whose number is bounded and which go to every part. Null and empty texts hold just
+the end mark. Repeated rows each get their row.
 """
 
 from __future__ import annotations
@@ -23,25 +24,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehour.llm.words import Words, blocks
+from lakehour.llm.words import Words, blocks, mix
 from lakehour.sources.workspace import run_folder
 
 MAX_ORDER = 6
-#: Contexts that one task holds as a trie, and distinct words that one task scores, on average.
+#: Contexts that one task holds as a trie, and distinct tokens that one task scores, on average.
 PART_CONTEXTS = 500_000
 PART_WORDS = 400_000
-#: Words that are at least one in so many of the corpus are sent to every task; there can't be more of them.
+#: Tokens that are at least one in so many of the corpus are sent to every task; there can't be more of them.
 COMMON_SHARE = 1_000_000
 END = b"\n"
-_END_HASH = np.int64(-1)
+_END_HASH = np.uint64(2**64 - 1)
+#: Bytes of the word before that a context may hold, and what stands for them where a text starts.
+REACH = 2
+START = b"\n\n"
+
+
+def spelled(before: bytes, word: bytes) -> bytes:
+    """A word, or END, with the last bytes before it and the spaces around it."""
+    return before + b" " + word + (b"" if word == END else b" ")
 
 
 def _stream(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens' bytes with a space around each word; place of each byte in its token; token starts."""
-    whole = [b" " + t + (b"" if t == END else b" ") for t in tokens]
-    sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+    """The bytes of spelled tokens; place of each byte in its token; token starts."""
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(whole), np.uint8)
+    data = np.frombuffer(b"".join(tokens), np.uint8)
     return data, np.arange(len(data)) - np.repeat(starts, sizes), starts
 
 
@@ -54,22 +62,22 @@ def _keys(data: np.ndarray, order: int) -> np.ndarray:
 
 
 def longest_keys(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the tokens with the longest context it has, as numbers, and where each token starts."""
+    """Each byte to predict in spelled tokens with the longest context it has, as numbers, and where each token starts."""
     data, place, starts = _stream(tokens)
     keys = np.zeros(len(data), np.int64)
     for order in range(1, MAX_ORDER + 1):
         fits = place == order if order < MAX_ORDER else place >= order
         keys[fits] = _keys(data, order)[fits]
-    return keys[place >= 1], starts - np.arange(len(starts))
+    return keys[place > REACH], starts - (REACH + 1) * np.arange(len(starts))
 
 
 def context_counts(tokens: list[bytes], counts: np.ndarray, max_order: int = MAX_ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """How often each byte follows each context in tokens that occur ``counts`` times."""
+    """How often each byte follows each context in spelled tokens that occur ``counts`` times."""
     data, place, starts = _stream(tokens)
     weight = np.repeat(counts, np.diff(np.append(starts, len(data))))
     keys, totals = [], []
     for order in range(max_order + 1):
-        seen = place >= max(order, 1)
+        seen = place >= max(order, REACH + 1)
         found, at = np.unique(_keys(data, order)[seen], return_inverse=True)
         keys.append(found)
         totals.append(np.bincount(at, weight[seen], len(found)).astype(np.int64))
@@ -128,61 +136,84 @@ class Trie:
         return out
 
     def log10_probability(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each token."""
+        """log10 of the probability of each spelled token."""
         if not tokens:
             return np.zeros(0)
         keys, starts = longest_keys(tokens)
         return np.add.reduceat(self.log10_chances(keys), starts)
 
 
-def _signed_hashes(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64)
+class Tokens:
+    """The words of consecutive texts, each text's followed by its end mark, with what stands before them.
+
+    ``word`` hashes the words, ``pair`` the words with the bytes before them; ``text_of`` is the text of each.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.words = words = Words(texts, lower=True)
+        n_texts = len(words.edges) - 1
+        self.text_of = np.repeat(np.arange(n_texts), words.counts + 1)
+        self.is_word = np.ones(len(self.text_of), bool)
+        self.is_word[words.first[1:] + np.arange(n_texts)] = False
+        at = np.flatnonzero(self.is_word)
+        hashes = np.full(len(self.text_of), _END_HASH)
+        hashes[at] = words.hashes()
+        self.before = np.full(len(self.text_of), int.from_bytes(START), np.uint64)
+        last = words.padded[words.ends - 1].astype(np.uint64)
+        one_more = np.where(words.ends - words.starts > 1, words.padded[np.maximum(words.ends, 2) - 2], 32)
+        self.before[at + 1] = (one_more.astype(np.uint64) << np.uint64(8)) | last
+        self.word = hashes.view(np.int64)
+        self.pair = mix(hashes ^ mix(self.before + np.uint64(1))).view(np.int64)
+
+    def spelled(self, tokens: np.ndarray) -> list[bytes]:
+        """The given tokens' bytes with those before them."""
+        text, place = self.words.data.tobytes(), np.cumsum(self.is_word) - 1
+        out = []
+        for token, before in zip(tokens.tolist(), self.before[tokens].tolist()):
+            i = place[token]
+            word = text[self.words.starts[i] : self.words.ends[i]] if self.is_word[token] else END
+            out.append(spelled(before.to_bytes(REACH), word))
+        return out
 
 
 def _count_words(batches):
-    """(word, hash, n) of each batch; n counts only rows marked for training."""
+    """(token, pair, word, n) of each batch; n counts only rows marked for training."""
     for batch in batches:
         texts, train = batch["text"], batch["train"].to_numpy(zero_copy_only=False).astype(bool)
         for start, stop in blocks(texts, 16 << 20):
-            words = Words(texts[start:stop], lower=True)
-            hashes, first, at = np.unique(_signed_hashes(words), return_index=True, return_inverse=True)
-            n = np.bincount(at, np.repeat(train[start:stop], words.counts), len(hashes)).astype(np.int64)
-            text = words.data.tobytes()
-            found = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            tokens = Tokens(texts[start:stop])
+            pairs, first, at = np.unique(tokens.pair, return_index=True, return_inverse=True)
+            n = np.bincount(at, train[start:stop][tokens.text_of], len(pairs)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([*found, END], pa.binary()),
-                    pa.array(np.append(hashes, _END_HASH)),
-                    pa.array(np.append(n, train[start:stop].sum())),
-                ],
-                ["word", "hash", "n"],
+                [pa.array(tokens.spelled(first), pa.binary()), pa.array(pairs), pa.array(tokens.word[first]), pa.array(n)],
+                ["token", "pair", "word", "n"],
             )
 
 
 def _count_contexts(batches):
     for batch in batches:
         n = batch["n"].to_numpy()
-        words = [w for w, c in zip(batch["word"].to_pylist(), n) if c]
-        if words:
-            keys, counts = context_counts(words, n[n > 0])
+        tokens = [t for t, c in zip(batch["token"].to_pylist(), n) if c]
+        if tokens:
+            keys, counts = context_counts(tokens, n[n > 0])
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
 
-def _word_chances(words: DataFrame, contexts: DataFrame, n_words: int) -> DataFrame:
-    """(hash, n, log_chance) of each distinct word, by all of ``contexts`` (key, n)."""
-    spark = words.sparkSession
-    folder = run_folder(spark, "word-chances")
-    words = words.withColumn("part", F.pmod("hash", F.lit(n_words // PART_WORDS + 1)))
+def _token_chances(tokens: DataFrame, contexts: DataFrame, n_tokens: int) -> DataFrame:
+    """(pair, n, word_n, log_chance) of each distinct token, by all of ``contexts`` (key, n)."""
+    spark = tokens.sparkSession
+    folder = run_folder(spark, "token-chances")
+    tokens = tokens.withColumn("part", F.pmod("pair", F.lit(n_tokens // PART_WORDS + 1)))
 
     def needed(table: pa.Table) -> pa.Table:
-        keys = np.unique(longest_keys(table["word"].to_pylist())[0])
+        keys = np.unique(longest_keys(table["token"].to_pylist())[0])
         return pa.table({"part": pa.repeat(table["part"][0], len(keys)), "key": keys})
 
-    words.groupBy("part").applyInArrow(needed, "part long, key long").write.parquet(f"{folder}/needed")
+    tokens.groupBy("part").applyInArrow(needed, "part long, key long").write.parquet(f"{folder}/needed")
     wanted = spark.read.parquet(f"{folder}/needed")
 
-    # Numbers of contexts of two bytes and more start here.
-    longer = 3 << 56
+    # Numbers of contexts of three bytes and more start here.
+    longer = 4 << 56
     short = contexts.where(F.col("key") < longer).toArrow()
     short_keys, short_counts = short["key"].to_numpy(), short["n"].to_numpy()
 
@@ -193,35 +224,34 @@ def _word_chances(words: DataFrame, contexts: DataFrame, n_words: int) -> DataFr
         return pa.table({"key": keys[~seen], "chance": trie.log10_chances(keys[~seen])})
 
     rows = contexts.where(F.col("key") >= longer).select("key", "n").union(wanted.select("key", F.lit(0).cast("long")).distinct())
-    ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    ending = F.shiftright("key", 8).bitwiseAND(0xFFFFFF)
     dealt = rows.groupBy(F.pmod(F.xxhash64(ending), F.lit(contexts.count() // PART_CONTEXTS + 1)).alias("ending"))
     known = wanted.join(dealt.applyInArrow(chances, "key long, chance double"), "key")
 
     def total(table: pa.Table, found: pa.Table) -> pa.Table:
-        keys, starts = longest_keys(table["word"].to_pylist())
+        keys, starts = longest_keys(table["token"].to_pylist())
         found = found.sort_by("key")
         at = np.searchsorted(found["key"].to_numpy(), keys)
         sums = np.add.reduceat(found["chance"].to_numpy()[at], starts)
-        return pa.table({"hash": table["hash"], "n": table["n"], "log_chance": sums})
+        return table.select(["pair", "n", "word_n"]).append_column("log_chance", pa.array(sums))
 
-    both = words.groupBy("part").cogroup(known.groupBy("part"))
-    return both.applyInArrow(total, "hash long, n long, log_chance double")
+    both = tokens.groupBy("part").cogroup(known.groupBy("part"))
+    return both.applyInArrow(total, "pair long, n long, word_n long, log_chance double")
 
 
 def _score_documents(common: tuple[np.ndarray, ...]):
-    """Sums over the common words of each row, and the hashes of its other words."""
+    """Sums over the common tokens of each row, and the hashes of its other tokens."""
     table, log_count, known, log_chance = common
 
     def score(batches):
         for batch in batches:
             texts = batch["text"]
             for start, stop in blocks(texts):
-                words = Words(texts[start:stop], lower=True)
-                hashes = _signed_hashes(words)
-                distinct, where = np.unique(hashes, return_inverse=True)
+                tokens = Tokens(texts[start:stop])
+                distinct, where = np.unique(tokens.pair, return_inverse=True)
                 there, at = Trie._find(table, distinct)
                 there, at = there[where], at[where]
-                text = words.text_of
+                text = tokens.text_of
                 sums = [
                     np.bincount(text[there], values[at[there]], stop - start) if len(table) else np.zeros(stop - start)
                     for values in (log_count, known, log_chance)
@@ -231,9 +261,9 @@ def _score_documents(common: tuple[np.ndarray, ...]):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["row"][start:stop],
-                        pa.array(words.counts + 1),
+                        pa.array(np.bincount(text, minlength=stop - start)),
                         *map(pa.array, sums),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[~there])),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens.pair[~there])),
                     ],
                     ["row", "n_tokens", "log_count", "known", "log_chance", "rare"],
                 )
@@ -252,22 +282,24 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     folder = run_folder(spark, "language-model")
     rows = documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
 
-    counted = rows.select("text", "train").mapInArrow(_count_words, "word binary, hash long, n long")
-    counted.groupBy("word", "hash").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    size = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count("*")).first()
-    tokens, vocabulary, n_words = (int(x or 0) for x in size)
+    counted = rows.select("text", "train").mapInArrow(_count_words, "token binary, pair long, word long, n long")
+    counted.groupBy("token", "pair", "word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/tokens")
+    tokens = spark.read.parquet(f"{folder}/tokens")
+    # A word has at most as many rows here as there are pairs of bytes before it.
+    words = tokens.groupBy("word").agg(F.sum("n").alias("word_n"))
+    size = words.agg(F.sum("word_n"), F.count(F.when(F.col("word_n") > 0, 1))).first()
+    total, vocabulary = (int(x or 0) for x in size)
 
-    contexts = words.select("word", "n").mapInArrow(_count_contexts, "key long, n long")
+    contexts = tokens.select("token", "n").mapInArrow(_count_contexts, "key long, n long")
     contexts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
-    _word_chances(words, contexts, n_words).write.parquet(f"{folder}/scored")
+    counted = tokens.join(words, "word").select("token", "pair", "n", "word_n")
+    _token_chances(counted, contexts, tokens.count()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
-    top = scored.where((F.col("n") > 0) & (F.col("n") >= tokens / COMMON_SHARE)).toArrow().sort_by("hash")
-    n = top["n"].to_numpy()
-    common = top["hash"].to_numpy(), np.log10(n + 1), (n > 0).astype(float), top["log_chance"].to_numpy()
-    end = scored.where(F.col("hash") == int(_END_HASH)).select("n", "log_chance").first() or (0, 0.0)
+    top = scored.where((F.col("n") > 0) & (F.col("n") >= total / COMMON_SHARE)).toArrow().sort_by("pair")
+    n = top["word_n"].to_numpy()
+    common = top["pair"].to_numpy(), np.log10(n + 1), (n > 0).astype(float), top["log_chance"].to_numpy()
 
     sums = "row struct<doc_id: {0}, held_out: boolean>, n_tokens long, log_count double, known double, log_chance double, rare array<long>"
     kept = rows.select("text", F.struct("doc_id", (~F.col("train")).alias("held_out")).alias("row"))
@@ -275,20 +307,20 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     kept.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
     kept = spark.read.parquet(f"{folder}/documents")
 
-    rare = kept.select("id", F.explode("rare").alias("hash")).join(scored, "hash")
+    rare = kept.select("id", F.explode("rare").alias("pair")).join(scored, "pair")
     rare = rare.groupBy("id").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_count"),
-        F.sum((F.col("n") > 0).cast("long")).alias("rare_known"),
+        F.sum(F.log10(F.col("word_n") + 1)).alias("rare_count"),
+        F.sum((F.col("word_n") > 0).cast("long")).alias("rare_known"),
         F.sum("log_chance").alias("rare_chance"),
     )
     zero = lambda name: F.coalesce(name, F.lit(0))
-    scale = float(np.log10(tokens + vocabulary + 1))
+    scale = float(np.log10(total + vocabulary + 1))
     return kept.drop("rare").join(rare, "id", "left").select(
         "row.doc_id",
         "row.held_out",
         "n_tokens",
-        (F.col("known").cast("long") + zero("rare_known") + F.lit(int(end[0] > 0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_count") + zero("rare_count") + float(np.log10(end[0] + 1)) - F.col("n_tokens") * scale).alias("base_score"),
-        (F.col("log_chance") + zero("rare_chance") + end[1]).alias("score"),
+        (F.col("known").cast("long") + zero("rare_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("log_count") + zero("rare_count") - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("log_chance") + zero("rare_chance")).alias("score"),
     )
