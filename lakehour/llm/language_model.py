@@ -4,12 +4,13 @@ A text is read as its lower-cased (A-Z) words with one space between them and an
 kind and amount of white space has no influence. The model is a trie of byte contexts of that
 running text. A byte is predicted from the longest context that was seen; if that context never saw
 the byte, the model escapes to the next shorter one, leaving out all bytes the longer one has
-already ruled out. Contexts have up to six bytes and reach back to the last two letters of the
-word before.
+already ruled out. Contexts have up to six bytes. Those of a word's first two bytes reach back to the
+last three of the word before; those of later bytes start at the space before the word.
 
-A word's probability thus depends on the word and on those two letters alone. Every distinct pair
-of them is therefore counted and scored once, in a table that grows with the corpus. Common pairs
-reach the documents as a table of bounded size; all others are looked up by a join.
+A text's probability is thus the product of its words' openings, each with the end of the word
+before, and of the rest of each word. Distinct openings and words are counted and scored once, in a
+table that grows with the corpus. Common ones reach the documents as a table of bounded size; all
+others are looked up by a join.
 
 All contexts of the corpus count, however rare. They stay in a table, dealt out by the last three
 bytes of the context: a context's shorter forms are then in the same part, but for those of less
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,26 +33,23 @@ MAX_ORDER = 6
 #: Contexts that one task holds as a trie, and distinct tokens that one task scores, on average.
 PART_CONTEXTS = 500_000
 PART_WORDS = 400_000
-#: Tokens that are at least one in so many of the corpus are sent to every task; there can't be more of them.
+#: Tokens that are at least one in so many of the corpus are sent to every task; there can't be more than twice as many of them.
 COMMON_SHARE = 1_000_000
 END = b"\n"
-_END_HASH = np.uint64(2**64 - 1)
-#: Bytes of the word before that a context may hold, and what stands for them where a text starts.
-REACH = 2
-START = b"\n\n"
+_END_HASH = np.int64(-1)
+#: Bytes of the word before that an opening's contexts may hold, and what stands for them where a text starts.
+REACH = 3
+START = b"\n" * REACH
+#: Leading bytes that are context only, of openings (end of a word, space, two bytes) and of words (space, word, space).
+OPENING, WORD = REACH + 1, 3
 
 
-def spelled(before: bytes, word: bytes) -> bytes:
-    """A word, or END, with the last bytes before it and the spaces around it."""
-    return before + b" " + word + (b"" if word == END else b" ")
-
-
-def _stream(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of spelled tokens; place of each byte in its token; token starts."""
+def _stream(tokens: list[bytes], given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' bytes; place of each in its token; its token; whether it is to be predicted."""
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(tokens), np.uint8)
-    return data, np.arange(len(data)) - np.repeat(starts, sizes), starts
+    owner = np.repeat(np.arange(len(tokens)), sizes)
+    place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    return np.frombuffer(b"".join(tokens), np.uint8), place, owner, place >= given[owner]
 
 
 def _keys(data: np.ndarray, order: int) -> np.ndarray:
@@ -61,26 +60,28 @@ def _keys(data: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
-def longest_keys(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte to predict in spelled tokens with the longest context it has, as numbers, and where each token starts."""
-    data, place, starts = _stream(tokens)
+def longest_keys(tokens: list[bytes], given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to predict with the longest context it has, as numbers, and the token it belongs to.
+
+    The first ``given`` bytes of each token are context only.
+    """
+    data, place, owner, predicted = _stream(tokens, given)
     keys = np.zeros(len(data), np.int64)
     for order in range(1, MAX_ORDER + 1):
         fits = place == order if order < MAX_ORDER else place >= order
         keys[fits] = _keys(data, order)[fits]
-    return keys[place > REACH], starts - (REACH + 1) * np.arange(len(starts))
+    return keys[predicted], owner[predicted]
 
 
-def context_counts(tokens: list[bytes], counts: np.ndarray, max_order: int = MAX_ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """How often each byte follows each context in spelled tokens that occur ``counts`` times."""
-    data, place, starts = _stream(tokens)
-    weight = np.repeat(counts, np.diff(np.append(starts, len(data))))
+def context_counts(tokens: list[bytes], given: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each byte follows each context in tokens that occur ``counts`` times."""
+    data, place, owner, predicted = _stream(tokens, given)
     keys, totals = [], []
-    for order in range(max_order + 1):
-        seen = place >= max(order, REACH + 1)
+    for order in range(MAX_ORDER + 1):
+        seen = predicted & (place >= order)
         found, at = np.unique(_keys(data, order)[seen], return_inverse=True)
         keys.append(found)
-        totals.append(np.bincount(at, weight[seen], len(found)).astype(np.int64))
+        totals.append(np.bincount(at, counts[owner[seen]], len(found)).astype(np.int64))
     return np.concatenate(keys), np.concatenate(totals)
 
 
@@ -135,78 +136,79 @@ class Trie:
         out[left] -= np.log10(257 - known_bytes)
         return out
 
-    def log10_probability(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each spelled token."""
-        if not tokens:
-            return np.zeros(0)
-        keys, starts = longest_keys(tokens)
-        return np.add.reduceat(self.log10_chances(keys), starts)
+    def log10_probability(self, tokens: list[bytes], given: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each token's bytes after the given ones."""
+        keys, owner = longest_keys(tokens, given)
+        return np.bincount(owner, self.log10_chances(keys), len(tokens))
 
 
-class Tokens:
-    """The words of consecutive texts, each text's followed by its end mark, with what stands before them.
+def _signed_hashes(words: Words) -> np.ndarray:
+    return words.hashes().view(np.int64)
 
-    ``word`` hashes the words, ``pair`` the words with the bytes before them; ``text_of`` is the text of each.
-    """
 
-    def __init__(self, texts: pa.Array):
-        self.words = words = Words(texts, lower=True)
-        n_texts = len(words.edges) - 1
-        self.text_of = np.repeat(np.arange(n_texts), words.counts + 1)
-        self.is_word = np.ones(len(self.text_of), bool)
-        self.is_word[words.first[1:] + np.arange(n_texts)] = False
-        at = np.flatnonzero(self.is_word)
-        hashes = np.full(len(self.text_of), _END_HASH)
-        hashes[at] = words.hashes()
-        self.before = np.full(len(self.text_of), int.from_bytes(START), np.uint64)
-        last = words.padded[words.ends - 1].astype(np.uint64)
-        one_more = np.where(words.ends - words.starts > 1, words.padded[np.maximum(words.ends, 2) - 2], 32)
-        self.before[at + 1] = (one_more.astype(np.uint64) << np.uint64(8)) | last
-        self.word = hashes.view(np.int64)
-        self.pair = mix(hashes ^ mix(self.before + np.uint64(1))).view(np.int64)
-
-    def spelled(self, tokens: np.ndarray) -> list[bytes]:
-        """The given tokens' bytes with those before them."""
-        text, place = self.words.data.tobytes(), np.cumsum(self.is_word) - 1
-        out = []
-        for token, before in zip(tokens.tolist(), self.before[tokens].tolist()):
-            i = place[token]
-            word = text[self.words.starts[i] : self.words.ends[i]] if self.is_word[token] else END
-            out.append(spelled(before.to_bytes(REACH), word))
-        return out
+def _openings(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The opening of every word and end mark as a number of its bytes without the space, and its text."""
+    texts = np.arange(len(words.edges) - 1)
+    text_of = np.repeat(texts, words.counts + 1)
+    at = np.arange(len(words.starts)) + words.text_of
+    sizes = words.ends - words.starts
+    byte = lambda k, place: np.where(sizes > k, words.padded[np.where(sizes > k, place, 0)], 32).astype(np.int64)
+    before = np.full(len(text_of), int.from_bytes(START))
+    before[at + 1] = byte(2, words.ends - 3) << 16 | byte(1, words.ends - 2) << 8 | byte(0, words.ends - 1)
+    first = np.full(len(text_of), END[0] << 8)
+    first[at] = byte(0, words.starts) << 8 | byte(1, words.starts + 1)
+    return before << 16 | first, text_of
+
+
+def _opening_hashes(openings: np.ndarray) -> np.ndarray:
+    return mix(mix(openings.view(np.uint64) + np.uint64(1))).view(np.int64)
+
+
+def _spelled(opening: int) -> bytes:
+    text = opening.to_bytes(REACH + 2)
+    return text[:REACH] + b" " + (END if text[REACH:] == END + b"\0" else text[REACH:])
 
 
-def _count_words(batches):
-    """(token, pair, word, n) of each batch; n counts only rows marked for training."""
+def _count_tokens(batches):
+    """(token, given, hash, n) of each batch's words and openings; n counts only rows marked for training."""
     for batch in batches:
         texts, train = batch["text"], batch["train"].to_numpy(zero_copy_only=False).astype(bool)
         for start, stop in blocks(texts, 16 << 20):
-            tokens = Tokens(texts[start:stop])
-            pairs, first, at = np.unique(tokens.pair, return_index=True, return_inverse=True)
-            n = np.bincount(at, train[start:stop][tokens.text_of], len(pairs)).astype(np.int64)
+            words, marked = Words(texts[start:stop], lower=True), train[start:stop]
+            hashes, first, at = np.unique(_signed_hashes(words), return_index=True, return_inverse=True)
+            n_words = np.bincount(at, marked[words.text_of], len(hashes))
+            text = words.data.tobytes()
+            found = [b" %b " % text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            openings, text_of = _openings(words)
+            openings, at = np.unique(openings, return_inverse=True)
+            n_openings = np.bincount(at, marked[text_of], len(openings))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens.spelled(first), pa.binary()), pa.array(pairs), pa.array(tokens.word[first]), pa.array(n)],
-                ["token", "pair", "word", "n"],
+                [
+                    pa.array([*found, END, *map(_spelled, openings.tolist())], pa.binary()),
+                    pa.array(np.repeat([WORD, OPENING], [len(found) + 1, len(openings)])),
+                    pa.array(np.concatenate([hashes, [_END_HASH], _opening_hashes(openings)])),
+                    pa.array(np.concatenate([n_words, [marked.sum()], n_openings]).astype(np.int64)),
+                ],
+                ["token", "given", "hash", "n"],
             )
 
 
 def _count_contexts(batches):
     for batch in batches:
-        n = batch["n"].to_numpy()
-        tokens = [t for t, c in zip(batch["token"].to_pylist(), n) if c]
-        if tokens:
-            keys, counts = context_counts(tokens, n[n > 0])
+        batch = batch.filter(pc.greater(batch["n"], 0))
+        if batch.num_rows:
+            keys, counts = context_counts(batch["token"].to_pylist(), batch["given"].to_numpy(), batch["n"].to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
 
 def _token_chances(tokens: DataFrame, contexts: DataFrame, n_tokens: int) -> DataFrame:
-    """(pair, n, word_n, log_chance) of each distinct token, by all of ``contexts`` (key, n)."""
+    """(hash, n, word_n, log_chance) of each distinct token (word_n: 0 for openings), by all of ``contexts`` (key, n)."""
     spark = tokens.sparkSession
     folder = run_folder(spark, "token-chances")
-    tokens = tokens.withColumn("part", F.pmod("pair", F.lit(n_tokens // PART_WORDS + 1)))
+    tokens = tokens.withColumn("part", F.pmod("hash", F.lit(n_tokens // PART_WORDS + 1)))
 
     def needed(table: pa.Table) -> pa.Table:
-        keys = np.unique(longest_keys(table["token"].to_pylist())[0])
+        keys = np.unique(longest_keys(table["token"].to_pylist(), table["given"].to_numpy())[0])
         return pa.table({"part": pa.repeat(table["part"][0], len(keys)), "key": keys})
 
     tokens.groupBy("part").applyInArrow(needed, "part long, key long").write.parquet(f"{folder}/needed")
@@ -229,14 +231,14 @@ def _token_chances(tokens: DataFrame, contexts: DataFrame, n_tokens: int) -> Dat
     known = wanted.join(dealt.applyInArrow(chances, "key long, chance double"), "key")
 
     def total(table: pa.Table, found: pa.Table) -> pa.Table:
-        keys, starts = longest_keys(table["token"].to_pylist())
+        keys, owner = longest_keys(table["token"].to_pylist(), table["given"].to_numpy())
         found = found.sort_by("key")
         at = np.searchsorted(found["key"].to_numpy(), keys)
-        sums = np.add.reduceat(found["chance"].to_numpy()[at], starts)
-        return table.select(["pair", "n", "word_n"]).append_column("log_chance", pa.array(sums))
+        sums = np.bincount(owner, found["chance"].to_numpy()[at], len(table))
+        return table.select(["hash", "n", "word_n"]).append_column("log_chance", pa.array(sums))
 
     both = tokens.groupBy("part").cogroup(known.groupBy("part"))
-    return both.applyInArrow(total, "pair long, n long, word_n long, log_chance double")
+    return both.applyInArrow(total, "hash long, n long, word_n long, log_chance double")
 
 
 def _score_documents(common: tuple[np.ndarray, ...]):
@@ -247,11 +249,14 @@ def _score_documents(common: tuple[np.ndarray, ...]):
         for batch in batches:
             texts = batch["text"]
             for start, stop in blocks(texts):
-                tokens = Tokens(texts[start:stop])
-                distinct, where = np.unique(tokens.pair, return_inverse=True)
+                words = Words(texts[start:stop], lower=True)
+                openings, text = _openings(words)
+                text = np.concatenate([words.text_of, text])
+                order = np.argsort(text, kind="stable")
+                text, hashes = text[order], np.concatenate([_signed_hashes(words), _opening_hashes(openings)])[order]
+                distinct, where = np.unique(hashes, return_inverse=True)
                 there, at = Trie._find(table, distinct)
                 there, at = there[where], at[where]
-                text = tokens.text_of
                 sums = [
                     np.bincount(text[there], values[at[there]], stop - start) if len(table) else np.zeros(stop - start)
                     for values in (log_count, known, log_chance)
@@ -261,9 +266,9 @@ def _score_documents(common: tuple[np.ndarray, ...]):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["row"][start:stop],
-                        pa.array(np.bincount(text, minlength=stop - start)),
+                        pa.array(words.counts + 1),
                         *map(pa.array, sums),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens.pair[~there])),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[~there])),
                     ],
                     ["row", "n_tokens", "log_count", "known", "log_chance", "rare"],
                 )
@@ -282,24 +287,24 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     folder = run_folder(spark, "language-model")
     rows = documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
 
-    counted = rows.select("text", "train").mapInArrow(_count_words, "token binary, pair long, word long, n long")
-    counted.groupBy("token", "pair", "word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/tokens")
+    counted = rows.select("text", "train").mapInArrow(_count_tokens, "token binary, given long, hash long, n long")
+    counted = counted.groupBy("token", "given", "hash").agg(F.sum("n").alias("n"))
+    word_n = F.when(F.col("given") == WORD, F.col("n")).otherwise(0)
+    counted.withColumn("word_n", word_n).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
-    # A word has at most as many rows here as there are pairs of bytes before it.
-    words = tokens.groupBy("word").agg(F.sum("n").alias("word_n"))
-    size = words.agg(F.sum("word_n"), F.count(F.when(F.col("word_n") > 0, 1))).first()
-    total, vocabulary = (int(x or 0) for x in size)
+    size = tokens.agg(F.sum("word_n"), F.count(F.when(F.col("word_n") > 0, 1)), F.count("*")).first()
+    total, vocabulary, n_tokens = (int(x or 0) for x in size)
 
-    contexts = tokens.select("token", "n").mapInArrow(_count_contexts, "key long, n long")
+    contexts = tokens.select("token", "given", "n").mapInArrow(_count_contexts, "key long, n long")
     contexts.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
-    counted = tokens.join(words, "word").select("token", "pair", "n", "word_n")
-    _token_chances(counted, contexts, tokens.count()).write.parquet(f"{folder}/scored")
+    _token_chances(tokens, contexts, n_tokens).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
-    top = scored.where((F.col("n") > 0) & (F.col("n") >= total / COMMON_SHARE)).toArrow().sort_by("pair")
+    top = scored.where((F.col("n") > 0) & (F.col("n") >= total / COMMON_SHARE)).toArrow().sort_by("hash")
     n = top["word_n"].to_numpy()
-    common = top["pair"].to_numpy(), np.log10(n + 1), (n > 0).astype(float), top["log_chance"].to_numpy()
+    common = top["hash"].to_numpy(), np.log10(n + 1), (n > 0).astype(float), top["log_chance"].to_numpy()
+    ends = (scored.where(F.col("hash") == int(_END_HASH)).select("n").first() or (0,))[0]
 
     sums = "row struct<doc_id: {0}, held_out: boolean>, n_tokens long, log_count double, known double, log_chance double, rare array<long>"
     kept = rows.select("text", F.struct("doc_id", (~F.col("train")).alias("held_out")).alias("row"))
@@ -307,7 +312,7 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     kept.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
     kept = spark.read.parquet(f"{folder}/documents")
 
-    rare = kept.select("id", F.explode("rare").alias("pair")).join(scored, "pair")
+    rare = kept.select("id", F.explode("rare").alias("hash")).join(scored, "hash")
     rare = rare.groupBy("id").agg(
         F.sum(F.log10(F.col("word_n") + 1)).alias("rare_count"),
         F.sum((F.col("word_n") > 0).cast("long")).alias("rare_known"),
@@ -319,8 +324,8 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
         "row.doc_id",
         "row.held_out",
         "n_tokens",
-        (F.col("known").cast("long") + zero("rare_known")).alias("n_known"),
+        (F.col("known").cast("long") + zero("rare_known") + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_count") + zero("rare_count") - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("log_count") + zero("rare_count") + float(np.log10(ends + 1)) - F.col("n_tokens") * scale).alias("base_score"),
         (F.col("log_chance") + zero("rare_chance")).alias("score"),
     )
