@@ -226,7 +226,8 @@ def payload_field_census(spark: SparkSession, tables_root: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, tables_root: str) -> DataFrame:
     """Write messages without a user id to a quarantine table partitioned by hour; return it."""
     path = run_folder(spark, "quarantine")
-    sink_partition_overwrite(quality.quarantine(raw(spark, tables_root)), path)
+    bad = quality.quarantine(raw(spark, tables_root))
+    sink_partition_overwrite(bad.hint("rebalance", *HOUR_COLUMNS), path)
     schema = ("kafka_partition int, kafka_offset bigint, kafka_key string, "
               "kafka_timestamp timestamp, payload string, reason string, "
               "year int, month int, day int, hour int")

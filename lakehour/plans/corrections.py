@@ -54,16 +54,23 @@ def load_late_messages(spark: SparkSession, layout: LakeLayout,
     """Add raw messages that silver lacks in hours it holds; returns the rows added.
 
     Such messages landed after their hour was loaded. Stored rows stay as they are, and hours silver
-    lacks are left to the backfill. Only message keys are compared, so payloads are read for late
-    messages alone.
+    lacks are left to the backfill. Only message keys are compared; payloads are read in the hours
+    that have late messages, and in no others.
     """
     held = hour_folders(spark, layout.silver)
     folders = folders_of_hours(spark, layout.raw, {f.hour for f in held})
     raw = scan_folders(spark, layout.raw, [f.path for f in folders], RAW_SCHEMA)
     silver = scan_folders(spark, layout.silver, [f.path for f in held], SILVER_SCHEMA)
-    late = raw.select(*SILVER_KEY).distinct().join(silver.select(*SILVER_KEY), SILVER_KEY, "left_anti")
+    keys = raw.select(*SILVER_KEY)
+    found = run_folder(spark, "late")
+    keys.distinct().join(silver.select(*SILVER_KEY), SILVER_KEY, "left_anti").write.parquet(found)
+    late = spark.read.schema(keys.schema).parquet(found)
+    hours = set(_hours(late))
+    raw = scan_folders(spark, layout.raw, [f.path for f in folders if f.hour in hours], RAW_SCHEMA)
     rows = raw_to_silver_rows(raw.join(late, SILVER_KEY, "left_semi"), load_time)
-    return sink_append(rows.hint("rebalance", *HOUR_COLUMNS), layout.silver, HOUR_COLUMNS)
+    added = sink_append(rows.hint("rebalance", *HOUR_COLUMNS), layout.silver, HOUR_COLUMNS)
+    remove_own_folder(spark, found)
+    return added
 
 
 def replay_quarantine(spark: SparkSession, layout: LakeLayout,
