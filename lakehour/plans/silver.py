@@ -43,13 +43,14 @@ class SilverLoad:
     load_time: datetime | None = None
 
 
-def _write_silver(rows: DataFrame, silver_root: str, many_hours: bool = True) -> int:
+def _write_silver(rows: DataFrame, silver_root: str, hour: Hour | None = None) -> int:
+    """Write rows of many hours, or of the one given."""
     # With many hours, rebalance by hour so each hour lands in few, evenly sized files (AQE
     # splits big hours). For a single hour the dedup shuffle already gives one file per output
     # partition, so a second shuffle would buy nothing.
-    if many_hours:
-        rows = rows.hint("rebalance", *HOUR_COLUMNS)
-    return sink_partition_overwrite(rows, silver_root)
+    if hour is None:
+        return sink_partition_overwrite(rows.hint("rebalance", *HOUR_COLUMNS), silver_root)
+    return sink_partition_overwrite(rows, silver_root, hours=[hour])
 
 
 def _files_by_folder(spark: SparkSession, root: str, hours: Iterable[Hour]) -> dict[str, set[str]]:
@@ -87,7 +88,7 @@ def raw_to_silver(spark: SparkSession, layout: LakeLayout, year: int, month: int
     rows = raw_to_silver_rows(raw.drop(*HOUR_COLUMNS), lt, hour=(year, month, day, hour))
     if with_quarantine:
         _write_quarantine(raw, layout.quarantine, [(year, month, day, hour)])
-    written = _write_silver(rows, layout.silver, many_hours=False)
+    written = _write_silver(rows, layout.silver, (year, month, day, hour))
     return SilverLoad([(year, month, day, hour)] if written else [], written, lt)
 
 
@@ -167,14 +168,17 @@ def backfill_silver_by_hour(spark: SparkSession, layout: LakeLayout,
     """Load pending hours one at a time, oldest first, committing each before the next.
 
     Returns one record per processed hour with its position and rows written. The first failing
-    hour stops the run and raises; a rerun resumes at the first hour still pending.
+    hour stops the run and raises; a rerun resumes at the first hour still pending. Raw folders are
+    listed and the load is planned once for all hours; each hour reads its own folders only.
     """
-    lt = resolve_load_time(load_time)
+    pending = pending_hour_folders(spark, layout)
+    raw = scan_folders(spark, layout.raw, [folder.path for folder in pending], RAW_SCHEMA)
+    rows = raw_to_silver_rows(raw, resolve_load_time(load_time))
     done = []
-    for seq, (y, m, d, h) in enumerate(pending_hours(spark, layout), start=1):
-        load = raw_to_silver(spark, layout, y, m, d, h, lt)
-        done.append({"year": y, "month": m, "day": d, "hour": h, "seq": seq,
-                     "rows_written": load.rows_written})
+    for seq, hour in enumerate(sorted({folder.hour for folder in pending}), start=1):
+        parts = dict(zip(HOUR_COLUMNS, hour))
+        of_hour = rows.where(" and ".join(f"{name} = {value}" for name, value in parts.items()))
+        done.append({**parts, "seq": seq, "rows_written": _write_silver(of_hour, layout.silver, hour)})
     return done
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from lakehour.profile import HOUR_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
-from lakehour.sources.folders import all_hour_folders, folders_of_hours, visible_entries
+from lakehour.sources.folders import Hour, all_hour_folders, folders_of_hours, visible_entries
 
 
 def table_path(tables_root: str, name: str) -> str:
@@ -105,13 +105,15 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _into_stored_folders(df: DataFrame, root: str) -> tuple[DataFrame, list[str]]:
+def _into_stored_folders(df: DataFrame, root: str,
+                         hours: Iterable[Hour] | None) -> tuple[DataFrame, list[str]]:
     """Name the hours of ``df`` after the folders that hold them, such as ``month=03``.
 
     Also returns further folders of these hours, which an earlier load left beside the first.
     """
     spark, names, further = df.sparkSession, {}, {}
-    for hour, path in all_hour_folders(spark, root):
+    stored = all_hour_folders(spark, root) if hours is None else folders_of_hours(spark, root, hours)
+    for hour, path in stored:
         if hour in names:
             further.setdefault(hour, []).append(path)
         names.setdefault(hour, path)
@@ -124,26 +126,28 @@ def _into_stored_folders(df: DataFrame, root: str) -> tuple[DataFrame, list[str]
     if odd:
         texts = [f"_{c}" for c in HOUR_COLUMNS]
         kinds = [f"{c} int" for c in HOUR_COLUMNS] + [f"{c} string" for c in texts]
-        stored = F.broadcast(spark.createDataFrame(odd, ", ".join(kinds)))
-        df = df.join(stored, HOUR_COLUMNS, "left").select(*[
+        renamed = F.broadcast(spark.createDataFrame(odd, ", ".join(kinds)))
+        df = df.join(renamed, HOUR_COLUMNS, "left").select(*[
             F.coalesce(f"_{c}", F.col(c).cast("string")).alias(c) if c in HOUR_COLUMNS else c
             for c in df.columns])
     return df, [path for paths in further.values() for path in paths]
 
 
 def sink_partition_overwrite(df: DataFrame, root: str,
-                             partition_columns: Sequence[str] = tuple(HOUR_COLUMNS)) -> int:
+                             partition_columns: Sequence[str] = tuple(HOUR_COLUMNS),
+                             hours: Iterable[Hour] | None = None) -> int:
     """Write rows into a partitioned table, replacing only the partitions present in them.
 
     Uses the per-write dynamic overwrite option, so other partitions are untouched whatever the
     session default; zero rows create and clear no partition. An hour given as whole numbers is
     replaced whatever its folder is called, ``month=3`` or ``month=03``; an hour given as text goes
-    to the folder of exactly that name. Returns the rows written, counted during the write.
+    to the folder of exactly that name. Where the caller knows which ``hours`` the rows belong to,
+    the folders of no other hour are listed. Returns the rows written, counted during the write.
     """
     further: list[str] = []
     by_hour = list(partition_columns) == HOUR_COLUMNS
     if by_hour and all(isinstance(df.schema[c].dataType, IntegerType) for c in HOUR_COLUMNS):
-        df, further = _into_stored_folders(df, root)
+        df, further = _into_stored_folders(df, root, hours)
     observed, obs = _observed(df, "partition_overwrite")
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_columns).parquet(root))

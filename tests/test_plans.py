@@ -59,6 +59,21 @@ def test_backfill_equals_hour_by_hour(spark):
     assert rows_of(spark, a.silver) == rows_of(spark, b.silver)
 
 
+def test_hour_by_hour_plans_once_and_lists_no_other_hour(spark, monkeypatch):
+    """Three hours of two made-up messages each."""
+    layout, plan, planned = LakeLayout(tempfile.mkdtemp(prefix="run-", dir="/tmp")), silver_plans.raw_to_silver_rows, []
+    raw = spark.range(6).selectExpr(
+        "'{}' payload", "'k' kafka_key", "0 kafka_partition", "id kafka_offset", "timestamp'2026-03-01' kafka_timestamp",
+        "2026 year", "'03' month", "'01' day", "concat('0', id % 3) hour")
+    raw.write.partitionBy(*HOUR_COLUMNS).parquet(layout.raw)
+    monkeypatch.setattr(silver_plans, "raw_to_silver_rows", lambda *a, **k: planned.append(1) or plan(*a, **k))
+    monkeypatch.setattr("lakehour.sources.tables.all_hour_folders", lambda *_: pytest.fail("lists every hour"))
+    done = silver_plans.backfill_silver_by_hour(spark, layout, T1)
+    assert [(d["hour"], d["seq"], d["rows_written"]) for d in done] == [(0, 1, 2), (1, 2, 2), (2, 3, 2)]
+    assert len(planned) == 1 and len(rows_of(spark, layout.silver)) == 6
+    assert silver_plans.backfill_silver_by_hour(spark, layout, T2) == []
+
+
 def test_raw_to_silver_rerun_gives_same_rows(spark):
     layout = land(spark)
     y, m, d, h = silver_plans.pending_hours(spark, layout)[-1]
