@@ -120,6 +120,16 @@ def test_attribute_rules(spark):
     assert dependencies.attribute_rules(spark.createDataFrame([], "a string, b string"), ["a", "b"]).count() == 0
 
 
+def test_attribute_rules_skip_sets_within_one_that_determines_nothing(spark, monkeypatch):
+    """Six independent columns: each is tried against all others together, and against no smaller set."""
+    rng, names, tried = random.Random(8), list("abcdef"), []
+    rows = [tuple(rng.choice("xyz") for _ in names) for _ in range(3000)]
+    count = dependencies._lost_rows
+    monkeypatch.setattr(dependencies, "_lost_rows", lambda t, a, rules, parts: tried.extend(rules) or count(t, a, rules, parts))
+    found = dependencies.attribute_rules(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), names)
+    assert found.count() == 0 and {len(given) for given, _ in tried} == {5}
+
+
 def test_no_user_stands_out(spark):
     rng, k = random.Random(6), 7
     rows = [(rng.choice(["m", "f", None]), rng.choice("aaaabcd"), rng.choice([None, *range(1950, 2000)])) for _ in range(300)]
