@@ -15,9 +15,12 @@ To avoid pairing everything that shares a common passage, windows are not paired
 but with the first document that shares the smallest shingle and another one a few words away.
 Copies of a passage thus all link to one of them, in rows that grow with the number of copies.
 
-That first document may hold only part of what others share. Where a window has no passage in
-common with it, every stretch of passage length around the window is matched whole with those of
-the other windows left over, again with the first document that has it.
+That first document may hold only part of what others share, or be less like one copy than another
+copy is. Stretches of the text are therefore matched whole in a second step, each with the first
+document that has it. Where a window has no passage in common with its first document, these are all
+stretches of passage length and all shorter runs as long as the shortest one that two similar
+passages can have in common. Where it has one, a few such runs within that passage and over both its
+ends are enough to meet those of the others.
 
 Texts are lower-cased (A-Z). Null, empty and short texts have no passages. Rows that repeat a
 doc_id count as one document; repeated passages within a document are not reported.
@@ -25,6 +28,7 @@ doc_id count as one document; repeated passages within a document are not report
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -33,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehour.llm.words import Words, blocks, mix
+from lakehour.sources.folders import remove_own_folder
 from lakehour.sources.workspace import run_folder
 
 SHINGLE_WORDS = 5
@@ -45,6 +50,8 @@ REACH = 12
 CONTEXT_WORDS = 200
 #: Words to skip in each text where an edit interrupts a passage, smallest first.
 _EDITS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2), (3, 3), (3, 0), (0, 3)]
+#: What matches of two documents that lie close together have in common.
+_NEARBY = ["doc_id", "other_id", "shift", "stretch"]
 
 
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,35 +115,67 @@ def _windows(functions: int, width: int):
     return find
 
 
-def _stretches(width: int):
-    """Every stretch of ``width`` shingles that overlaps a text's regions, by a hash of the whole stretch."""
+def common_run(similarity: float, width: int) -> int:
+    """Shingles in a row, ``width`` at most, that two passages of this similarity share at least.
+
+    An edit leaves nine shingles or more that only one passage has, so n edits need
+    9n * similarity / (1 - similarity) common ones. Those lie in n + 1 runs, two for the fewest each.
+    """
+    odds = similarity / max(1 - similarity, 1e-9)
+    return max(1, min(width, math.floor(9 * odds / 2 + 1e-6)))
+
+
+def _stretches(lengths: set[int]):
+    """The stretches of shingles that a text's ``starts`` name by length and range, by a hash of the whole stretch."""
 
     def find(batches):
         for batch in batches:
             for start, stop in blocks(batch["text"]):
                 shingles, bounds = Words(batch["text"][start:stop], lower=True).shingles(SHINGLE_WORDS)
-                if len(shingles) < width:
-                    continue
-                hashes, span = mix(shingles), 1
-                while span < width:
-                    step = min(span, width - span)
-                    hashes = mix(mix(hashes[:-step]) + hashes[step:])
-                    span += step
-                wanted = np.zeros(len(shingles) + 1, np.int64)
-                for text, regions in enumerate(batch["regions"][start:stop].to_pylist()):
-                    for region in regions:
-                        wanted[max(bounds[text], bounds[text] + region["first"] - width + 1)] += 1
-                        wanted[min(bounds[text + 1], bounds[text] + region["last"] + 1)] -= 1
-                text = np.repeat(np.arange(stop - start), np.diff(bounds))
-                inside = text[: len(hashes)] == text[width - 1 :]
-                at = np.flatnonzero(inside & (np.cumsum(wanted)[: len(hashes)] > 0))
-                ids = batch["doc_id"].take(pa.array(text[at] + start))
-                places = (at - bounds[text[at]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes[at].view(np.int64)), pa.array(places)], ["doc_id", "key", "place"])
+                text, sizes = np.repeat(np.arange(stop - start), np.diff(bounds)), np.diff(bounds)
+                wanted = {length: np.zeros(len(shingles) + 1, np.int64) for length in lengths}
+                for i, starts in enumerate(batch["starts"][start:stop].to_pylist()):
+                    for part in starts:
+                        wanted[part["length"]][bounds[i] + min(max(part["first"], 0), sizes[i])] += 1
+                        wanted[part["length"]][bounds[i] + min(max(part["last"] + 1, 0), sizes[i])] -= 1
+                for length in lengths:
+                    if len(shingles) < length:
+                        continue
+                    hashes, span = mix(shingles), 1
+                    while span < length:
+                        step = min(span, length - span)
+                        hashes = mix(mix(hashes[:-step]) + hashes[step:])
+                        span += step
+                    inside = text[: len(hashes)] == text[length - 1 :]
+                    at = np.flatnonzero(inside & (np.cumsum(wanted[length])[: len(hashes)] > 0))
+                    ids = batch["doc_id"].take(pa.array(text[at] + start))
+                    places = (at - bounds[text[at]]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(hashes[at].view(np.int64)), pa.array(places)], ["doc_id", "key", "place"])
 
     return find
 
 
+def _starts(pairs: DataFrame, compared: DataFrame, width: int, run: int) -> DataFrame:
+    """Where the stretches start by which each document is matched whole (``starts``)."""
+    part = lambda length, first, last: F.struct(F.lit(length).alias("length"), first.cast("int").alias("first"), last.cast("int").alias("last"))
+    found = compared.where("v is not null")
+    low, high = F.col("first") - width + 1, F.col("last")
+    around = F.array(part(width, low, high), part(run, low, high + width - run))
+    left_over = pairs.join(found, _NEARBY, "left_anti").select("doc_id", F.explode(around).alias("part"))
+    # Runs start at the same places of a passage in all documents that share it with the same other one, and
+    # in that one as well, so copies still have just one link each.
+    words = run + SHINGLE_WORDS - 1
+    step = words // 2
+
+    def within(doc_id: str, start: str, end: str) -> DataFrame:
+        inner = F.sequence(F.col(start) - F.col("v.other_start") % step - step, F.col(end) - 1, F.lit(step))
+        at = F.explode(F.concat(inner, F.array(F.col(start) - 1, F.col(end) + 1 - words)))
+        return found.select(doc_id, at.alias("at")).select(doc_id, part(run, F.col("at"), F.col("at")).alias("part"))
+
+    runs = within("doc_id", "v.start_word", "v.end_word").union(within("other_id", "v.other_start", "v.other_end"))
+    return left_over.union(runs).groupBy("doc_id").agg(F.collect_set("part").alias("starts"))
+
+
 def _excerpts(batches):
     """The words around each of a text's places, and which word of them is the place."""
     for batch in batches:
@@ -270,16 +309,17 @@ def repeated_passages(
     matches = _with_first(windows, "before", "after").withColumn("wide", common >= width)
     _nearby_pairs(matches).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
+    remove_own_folder(spark, f"{folder}/windows")
     _compared(texts, pairs.where("place is not null"), min_words, similarity).write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
 
-    region = ["doc_id", "first", "last"]
-    left_over = pairs.where("place is null").select(*region).union(compared.where("v is null").select(*region))
-    left_over = left_over.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("regions"))
-    stretches = texts.join(left_over, "doc_id").mapInArrow(_stretches(width), f"doc_id {id_type}, key long, place int")
+    run = common_run(similarity, width)
+    starts = texts.join(_starts(pairs, compared, width, run), "doc_id")
+    stretches = starts.mapInArrow(_stretches({width, run}), f"doc_id {id_type}, key long, place int")
     stretches.write.parquet(f"{folder}/stretches")
     matches = _with_first(spark.read.parquet(f"{folder}/stretches")).withColumn("wide", F.lit(True))
-    _nearby_pairs(matches).write.parquet(f"{folder}/whole-pairs")
+    known = compared.where("v is not null").select(*_NEARBY)
+    _nearby_pairs(matches).join(known, _NEARBY, "left_anti").write.parquet(f"{folder}/whole-pairs")
     whole = _compared(texts, spark.read.parquet(f"{folder}/whole-pairs"), min_words, similarity)
     return compared.union(whole).where("v is not null").select("doc_id", "other_id", "v.*").distinct()
 
@@ -304,7 +344,7 @@ def _nearby_pairs(matches: DataFrame) -> DataFrame:
         F.min("place").alias("first"),
         F.max("place").alias("last"),
     )
-    return pairs.select("doc_id", "other_id", "p.place", F.col("p.other").alias("other_place"), "first", "last")
+    return pairs.select(*_NEARBY, "p.place", F.col("p.other").alias("other_place"), "first", "last")
 
 
 def _compared(texts: DataFrame, pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
@@ -331,4 +371,4 @@ def _compared(texts: DataFrame, pairs: DataFrame, min_words: int, similarity: fl
     check = F.arrow_udf(verify, kind)
     both = pairs.join(excerpts, ["doc_id", "place"]).join(others, ["other_id", "other_place"])
     found = check("words", "other_words", "at", "other_at", "place", "other_place")
-    return both.select("doc_id", "other_id", "first", "last", found.alias("v"))
+    return both.select(*_NEARBY, found.alias("v"))

@@ -57,6 +57,36 @@ def test_first_document_with_only_part_of_a_passage(spark):
     assert all((r.start_word, r.end_word, r.other_start, r.other_end) == (70, 125, 70, 125) for r in found)
 
 
+def edited(passage: list[str], *places: int) -> list[str]:
+    """The passage with one word replaced at each place."""
+    return [f"edit{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+@pytest.mark.parametrize("case", ["middle copy", "longer than the first", "copy of the first", "edited beyond the first"])
+def test_links_beyond_the_first_document(spark, case):
+    """Two later documents share more with each other than with the first that holds part of their passage."""
+    texts, groups = [], 40
+    for i in range(groups):
+        p = words(100, i)
+        parts = {
+            # The second is similar to both others, which are too different from each other.
+            "middle copy": [edited(p, 20, 40), p, edited(p, 60, 80)],
+            "longer than the first": [p[:55], p[:95], p[:95]],
+            "copy of the first": [p[:60], p[:60], p, p[12:62]],
+            "edited beyond the first": [p[:48], edited(p[:95], 30), edited(p[:95], 70)],
+        }[case]
+        texts += [words(70, 1000 + 10 * i + n) + part + words(70, 5000 + 10 * i + n) for n, part in enumerate(parts)]
+    size = len(texts) // groups
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {(r.doc_id, r.other_id) for r in found}
+    assert all(a // size == b // size for a, b in linked)
+    assert sum((size * i + size - 1, size * i + size - 2) in linked for i in range(groups)) >= 0.95 * groups
+    for r in found:
+        mine, other = texts[r.doc_id][r.start_word : r.end_word], texts[r.other_id][r.other_start : r.other_end]
+        assert jaccard(mine, other) == pytest.approx(r.similarity) and r.similarity >= 0.8
+
+
 def test_long_prose_is_kept_and_loops_are_not(spark):
     """Prose repeats common words and phrases; a loop repeats everything."""
     rng = random.Random(1)
