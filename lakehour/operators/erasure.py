@@ -38,13 +38,22 @@ def _hash_of_one(column: str, uuids: Sequence[str]) -> Column:
 
 
 def mark_messages(messages: DataFrame, uuids: Sequence[str]) -> DataFrame:
-    """Raw or quarantined messages: ids are looked for in the key and anywhere in the payload."""
-    rows = messages.withColumn("_owner", parse_payload("payload", _OWNER_SCHEMA))
-    uuid = F.col("_owner.login.uuid")
+    """Raw or quarantined messages: ids are looked for in the key and anywhere in the payload.
+
+    Only some payloads are parsed. Of rows that are neither named nor anonymous the email is of no
+    use and left out.
+    """
     within = F.exists(F.array(*map(F.lit, uuids)), lambda u: F.contains(F.col("payload"), u))
-    named = _any(F.col("kafka_key").isin(*uuids), uuid.isin(*uuids), within)
+    rows = messages.withColumn("_found", _any(F.col("kafka_key").isin(*uuids), within))
+    # An id that the text does not hold as it is can only be written with escapes, or be a nested value.
+    hidden = F.lit(any(u.startswith(("{", "[")) for u in uuids)) | F.contains(F.col("payload"), F.lit("\\"))
+    parsed = F.when(F.col("_found") | F.col("kafka_key").isNull() | hidden,
+                    parse_payload("payload", _OWNER_SCHEMA))
+    rows = rows.withColumn("_owner", parsed)
+    uuid = F.col("_owner.login.uuid")
+    named = _any(F.col("_found"), uuid.isin(*uuids))
     return _mark(rows, named, F.col("kafka_key").isNull() & uuid.isNull(),
-                 F.col("_owner.email")).drop("_owner")
+                 F.col("_owner.email")).drop("_owner", "_found")
 
 
 def mark_silver(silver: DataFrame, uuids: Sequence[str]) -> DataFrame:
@@ -61,6 +70,12 @@ def mark_satellite(satellite: DataFrame, uuids: Sequence[str]) -> DataFrame:
     return _mark(satellite, _hash_of_one("user_hk", uuids), F.col("user_hk").isNull(), F.col("email"))
 
 
+def marked_counts(marked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many rows are named or may be found by an email, by ``columns``, mark and email (``_rows``)."""
+    rows = marked.where(F.col("_named") | _traceable())
+    return rows.groupBy(*columns, *MARKS).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def emails_of_named(tables: Iterable[DataFrame]) -> DataFrame:
     """Distinct emails on the named rows of all marked tables."""
     found = [t.where(F.col("_named") & F.col("_email").isNotNull()).select("_email") for t in tables]

@@ -149,31 +149,38 @@ def erase_users(spark: SparkSession, layout: LakeLayout, uuids: Iterable[str]) -
     for path, schema, _ in whole.values():
         restore_table(spark, path, schema)
 
-    def marked(name: str) -> DataFrame:
+    def stored(name: str) -> DataFrame:
         if name in by_hour:
-            root, schema, mark = by_hour[name]
-            return mark(_scan_held(spark, root, schema), ids)
-        path, schema, mark = whole[name]
-        return mark(scan_optional_target(spark, path, schema), ids)
+            return _scan_held(spark, *by_hour[name][:2])
+        return scan_optional_target(spark, *whole[name][:2])
+
+    def marked(name: str) -> DataFrame:
+        return (by_hour | whole)[name][2](stored(name), ids)
 
     names = [*by_hour, *whole]
-    found = run_folder(spark, "emails")
-    erasure.emails_of_named(map(marked, names)).write.parquet(found)
-    emails = spark.read.schema("_email string").parquet(found)
-    before = {name: marked(name).count() for name in names}
+    found = run_folder(spark, "erased")
+    # The large tables are searched once; after that, only hours to rewrite are read again.
+    counted = {}
+    for name in by_hour:
+        rows = erasure.marked_counts(marked(name), HOUR_COLUMNS)
+        rows.write.parquet(f"{found}/{name}")
+        counted[name] = spark.read.schema(rows.schema).parquet(f"{found}/{name}")
+    erasure.emails_of_named([*counted.values(), *map(marked, whole)]).write.parquet(f"{found}/emails")
+    emails = spark.read.schema("_email string").parquet(f"{found}/emails")
+    before = {name: stored(name).count() for name in names}
     erased = dict.fromkeys(names, 0)
     steps = ((lambda rows: erasure.found_by_email(rows, emails),
               lambda rows: erasure.not_found_by_email(rows, emails)),
              (lambda rows: rows.where("_named"), lambda rows: rows.where("not _named")))
     for theirs, others in steps:
         for name, (root, schema, mark) in by_hour.items():
-            counts = theirs(marked(name)).groupBy(*HOUR_COLUMNS).count().collect()
+            counts = theirs(counted[name]).groupBy(*HOUR_COLUMNS).agg(F.sum("_rows").alias("rows")).collect()
             touched = folders_of_hours(spark, root, [tuple(r[:4]) for r in counts])
             if touched:
                 rows = scan_folders(spark, root, [f.path for f in touched], folder_schema(schema))
                 kept = others(mark(rows, ids)).select(*schema.fieldNames())
                 replace_hours(kept, root, touched)
-            erased[name] += sum(r["count"] for r in counts)
+            erased[name] += sum(r["rows"] for r in counts)
         for name, (path, schema, _) in whole.items():
             count = theirs(marked(name)).count()
             if count:

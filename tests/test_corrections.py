@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakehour.operators import erasure
 from lakehour.plans import corrections, rewrite
 from lakehour.plans.layout import LakeLayout
 from lakehour.plans.silver import rebuild_silver
@@ -155,6 +156,22 @@ def test_a_stopped_erasure_is_completed(spark, monkeypatch, stop_at):
     check_erased(spark, layout)
 
 
+def test_erasure_searches_payloads_once_where_nothing_is_found(spark, monkeypatch):
+    """A user whose id stands only in an escaped form is found; nobody else costs a second search."""
+    layout = new_lake()
+    escaped = json.dumps({**ADA, "login": {"uuid": "u7"}}).replace("u7", "\\u00757")
+    rows = messages(spark, [escaped, {"login": {"uuid": "u1"}}, ADA], keys=["k", "u1", None])
+    sink_partition_overwrite(rows, layout.raw)
+    searched, mark = [], erasure.mark_messages
+    monkeypatch.setattr(erasure, "mark_messages", lambda *a: searched.append(a) or mark(*a))
+    reports = [{r["target"]: r["rows_erased"] for r in corrections.erase_users(spark, layout, [user]).collect()}
+               for user in ("nobody", "u7")]
+    assert [r["raw_messages"] for r in reports] == [0, 2]
+    searched.clear()
+    corrections.erase_users(spark, layout, ["nobody"])
+    assert len(searched) == 2, "messages and quarantine, once each"
+
+
 def test_repair_merges_and_rehashes_and_survives_a_stop(spark, monkeypatch):
     layout = new_lake()
     hub = [(None, None, T1, "a"), (None, None, T2, "a"), ("h", "u", T2, "a"), ("h", "u", T1, "b")]
